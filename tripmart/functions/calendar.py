@@ -66,4 +66,4 @@ def in_month(ts, ym) -> Column:
 def month_text(ts) -> Column:
     """``YYYY-MM`` of a time, NULL for NULL."""
     t = _col(ts)
-    return F.format_string("%04d-%02d", F.year(t), F.month(t))
+    return F.when(t.isNotNull(), F.format_string("%04d-%02d", F.year(t), F.month(t)))
