@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import profiling, reports
+from tripmart.operators import modelling, profiling, reports
 from tripmart.operators.cleaning import is_valid_trip, rejection_counts as _rejections
 from tripmart.operators.modelling import fact_trips
 from tripmart.operators.quantiles import approx_percentiles
@@ -308,3 +308,51 @@ def approx_top_pickup_zones(spark: SparkSession, root: str, support: float = 0.0
         F.col("pickup_location_id").isNotNull()
         & (F.col("approx_trips") >= F.lit(support) * F.col("_n")))
     return kept.select(F.col("pickup_location_id").alias("location_id"), "approx_trips")
+
+
+# ---------------------------------------------------------------- star-schema forms
+
+def weekend_vs_weekday_star(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend against weekday through the star schema: fact joined to ``dim_datetime``.
+
+    The fact is first reduced to one row per pickup key (trips, fare and
+    duration sums), so the join with the dimension moves distinct keys, not
+    trips; the answer equals :func:`weekend_vs_weekday`.
+    """
+    silver = TripInputs(spark, root).silver()
+    fact = fact_trips(silver)
+    dim = modelling.dim_datetime(silver)
+    per_key = fact.groupBy("pickup_datetime_key").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare"),
+        F.sum("trip_duration_minutes").alias("minutes"))
+    joined = per_key.join(dim.select(F.col("datetime_key").alias("pickup_datetime_key"),
+                                     "is_weekend"), "pickup_datetime_key", "inner")
+    return joined.groupBy("is_weekend").agg(
+        F.sum("trips").cast("long").alias("trips"),
+        (F.sum("fare") / F.sum("trips")).alias("avg_fare"),
+        (F.sum("minutes") / F.sum("trips")).alias("avg_duration_minutes"))
+
+
+def fact_key_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, fact rows whose hashed datetime keys disagree with a ``dim_datetime`` lookup.
+
+    The fact hashes its timestamps in place instead of joining the dimension;
+    this job checks, on the whole table, that both give the same keys (all
+    mismatch counts 0).
+    """
+    silver = TripInputs(spark, root).silver()
+    dim = modelling.dim_datetime(silver)
+    by_lookup = modelling.fact_trips_by_lookup(silver, dim)
+    hashed = fact_trips(silver)
+    counts_a = hashed.groupBy("year_month", "pickup_datetime_key", "dropoff_datetime_key").agg(
+        F.count(F.lit(1)).alias("a"))
+    counts_b = by_lookup.groupBy("year_month", "pickup_datetime_key", "dropoff_datetime_key"
+                                 ).agg(F.count(F.lit(1)).alias("b"))
+    both = counts_a.join(counts_b, ["year_month", "pickup_datetime_key", "dropoff_datetime_key"],
+                         "full_outer")
+    diff = F.abs(F.coalesce("a", F.lit(0)) - F.coalesce("b", F.lit(0)))
+    return both.groupBy("year_month").agg(
+        F.sum(F.coalesce("a", F.lit(0))).cast("long").alias("fact_rows"),
+        F.sum(diff).cast("long").alias("key_mismatches"),
+        F.count_if(F.col("b").isNull() | F.col("pickup_datetime_key").isNull()
+                   | F.col("dropoff_datetime_key").isNull()).alias("keys_without_dimension_row"))
