@@ -118,3 +118,15 @@ def test_zone_text_stays_text(spark, tmp_path):
     path.write_text("LocationID,Borough,Zone,service_zone\n1,N/A,NA,N/A\n2,Alpha,,Core\n")
     rows = read_zone_csv(spark, str(path)).orderBy("LocationID").collect()
     assert (rows[0].Borough, rows[0].Zone, rows[0].service_zone) == ("N/A", "NA", "N/A")
+
+
+def test_ingest_from_a_folder_of_monthly_files(spark, raw):
+    folder = new_run_dir(spark, "t-files")
+    for month in ("2023-01", "2023-02"):
+        (raw.where(F.col("file_month") == month).drop("file_month").coalesce(1)
+         .write.parquet(f"{folder}/yellow_tripdata_{month}.parquet"))
+    target = new_run_dir(spark, "t-files-bronze") + "/bronze"
+    assert sorted(bronze_io.month_files(spark, folder)) == ["2023-01", "2023-02"]
+    loaded = bronze_io.ingest_new_month_files(spark, folder, target)
+    assert [(r.month, r.rows_loaded) for r in loaded] == [("2023-01", 17), ("2023-02", 5)]
+    assert bronze_io.ingest_new_month_files(spark, folder, target) == []

@@ -84,8 +84,18 @@ def clean_trips(bronze: DataFrame) -> DataFrame:
 
 
 def silver_from_raw(raw: DataFrame) -> DataFrame:
-    """Silver trips straight from raw records (bronze = raw with its file month)."""
-    return clean_trips(bronze_view(raw))
+    """Silver trips straight from raw records (bronze = raw with its file month).
+
+    The same rows and columns as ``clean_trips(bronze_view(raw))``, as one
+    filter and one projection.
+    """
+    kept = raw.where(is_valid_trip(month=FILE_MONTH))
+    return kept.select(
+        F.col(FILE_MONTH).alias(PARTITION),
+        *[F.col(n).alias(SILVER_RENAMES.get(n, n)) for n, _ in RAW_TRIP_FIELDS],
+        minutes_crossed("tpep_pickup_datetime", "tpep_dropoff_datetime")
+        .alias("trip_duration_minutes"),
+        pickup_hour("tpep_pickup_datetime").alias("pickup_hour"))
 
 
 def rejection_counts(bronze: DataFrame, by: str = PARTITION) -> DataFrame:

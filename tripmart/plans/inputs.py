@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.cleaning import bronze_view, clean_trips
+from tripmart.operators.cleaning import bronze_view, silver_from_raw
 from tripmart.session import configure
 from tripmart.sources import inputs as src
 
@@ -34,7 +34,7 @@ class TripInputs:
         return bronze_view(self.raw())
 
     def silver(self) -> DataFrame:
-        return clean_trips(self.bronze())
+        return silver_from_raw(self.raw())
 
     def zones(self) -> DataFrame:
         return src.read_zone_lookup(self.spark, self.root)

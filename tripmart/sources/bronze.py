@@ -156,3 +156,32 @@ def replace_table(df: DataFrame, target: str, partition_by: str | None = None) -
 
 def read_table_at(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
+
+
+#: Name of a delivered monthly trip file, e.g. ``yellow_tripdata_2023-01.parquet``.
+MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4}-\d{2})\.parquet$"
+
+
+def month_files(spark: SparkSession, raw_dir: str, pattern: str = MONTH_FILE_PATTERN
+                ) -> dict[str, str]:
+    """Delivered monthly files of a folder, by month (a listing; no rows are read)."""
+    import re
+    rx = re.compile(pattern)
+    out = {}
+    for name in files.list_names(spark, raw_dir):
+        m = rx.search(name)
+        if m:
+            out[m.group(1)] = f"{raw_dir.rstrip('/')}/{name}"
+    return out
+
+
+def ingest_new_month_files(spark: SparkSession, raw_dir: str, target: str) -> list[LoadReport]:
+    """Load the monthly files of ``raw_dir`` whose month bronze does not hold yet."""
+    from tripmart.sources.inputs import read_month_file
+    present = set(loaded_months(spark, target))
+    reports = []
+    for month, path in sorted(month_files(spark, raw_dir).items()):
+        if month not in present:
+            batch = read_month_file(spark, path, month)
+            reports.append(replace_partition(spark, batch, target, month))
+    return reports

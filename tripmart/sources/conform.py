@@ -33,6 +33,10 @@ def conform(df: DataFrame, schema: T.StructType, keep: list[str] | None = None)
     Columns named in ``keep`` come first and are passed through unchanged;
     other extra columns are dropped.  A missing declared column is an error.
     """
+    wanted = [n for n in keep or []] + [f.name for f in schema.fields]
+    if df.columns == wanted and all(
+            df.schema[f.name].dataType == f.dataType for f in schema.fields):
+        return df  # already conformed: skip a projection
     found = _by_lower_name(df)
     cols = []
     for name in keep or []:

@@ -11,10 +11,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.schemas import (
     FILE_MONTH, PAYMENT_SEED_SCHEMA, RAW_TRIP_SCHEMA, VENDOR_SEED_SCHEMA, ZONE_SCHEMA,
 )
+from tripmart.sources import files
 from tripmart.sources.conform import conform
 
 _MONTH_RE = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
@@ -43,9 +45,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, inferring its schema once per version of the path.
+
+    Schema inference opens file footers on every read; a path whose length
+    and modification time are unchanged keeps its schema, so repeated jobs
+    over the same inputs skip that step.
+    """
+    status = files.status(spark, path)
+    key = (path,) + status if status else None
+    schema = _SCHEMAS.get(key) if key else None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    if key:
+        _SCHEMAS[key] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of the input folder."""
-    return spark.read.parquet(table_path(root, name))
+    return read_parquet(spark, table_path(root, name))
 
 
 def read_trip_records(spark: SparkSession, root: str, name: str = "yellow_trips") -> DataFrame:
