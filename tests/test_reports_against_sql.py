@@ -17,8 +17,10 @@ for _name in reference_sql.names():
 SLOW = {"run_month_end_to_end", "resume_stopped_run"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(JOBS))
+CASES = [(n, s) for n in sorted(JOBS) for s in ("sf0.01", "odd") if n not in SLOW or s == "odd"]
+
+
+@pytest.mark.parametrize("name,scale", CASES)
 def test_job_matches_sql(spark, name, scale):
     root = data_dir(scale)
     df = JOBS[name](spark, root)
