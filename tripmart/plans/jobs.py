@@ -224,9 +224,7 @@ def resume_stopped_run(spark: SparkSession, root: str, month: str | None = None,
     inputs, wh = _fresh(spark, root, "resume")
     months = bronze_io.delivered_months(inputs.raw())
     month = month or months[-1]
-    for m in months:
-        if m < month:
-            pipeline.run_month(spark, inputs, wh, m)
+    pipeline.catch_up(spark, inputs, wh, [m for m in months if m < month])
     try:
         pipeline.run_month(spark, inputs, wh, month, interrupt_after=stopped_in)
     except pipeline.RunInterrupted:

@@ -111,6 +111,20 @@ def load_month(spark: SparkSession, raw: DataFrame, target: str, month: str) ->
     return replace_partition(spark, month_file(raw, month), target, month)
 
 
+def load_months(spark: SparkSession, raw: DataFrame, target: str, wanted: list[str]) -> None:
+    """Replace the partitions of ``wanted`` months with their delivered rows, in one write.
+
+    Dynamic partition overwrite replaces exactly the partitions present in the
+    batch, so this equals loading each month in turn.  Every month must have
+    rows (the caller checks delivery).
+    """
+    for m in wanted:
+        check_month(m)
+    batch = tag_partition(raw.where(F.col(FILE_MONTH).isin(*wanted))).select(*BRONZE_COLUMNS)
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(target))
+
+
 def backfill(spark: SparkSession, raw: DataFrame, target: str, first: str, last: str,
              months: list[str] | None = None) -> DataFrame:
     """Load every month from ``first`` to ``last`` in one job.
@@ -126,11 +140,7 @@ def backfill(spark: SparkSession, raw: DataFrame, target: str, first: str, last:
     missing = [m for m in wanted if m not in have]
     if missing:
         raise MissingMonth(f"no delivered file for months {missing}")
-    batch = tag_partition(raw.where(F.col(FILE_MONTH).isin(*wanted))).select(*BRONZE_COLUMNS)
-    obs = Observation("backfill")
-    counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(target))
+    load_months(spark, raw, target, wanted)
     return read_bronze(spark, target).where(F.col(PARTITION).isin(*wanted)).groupBy(
         PARTITION).agg(F.count(F.lit(1)).alias("rows_loaded"))
 
