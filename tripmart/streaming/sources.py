@@ -21,12 +21,18 @@ def raw_stream_schema() -> T.StructType:
                         + list(RAW_TRIP_SCHEMA.fields))
 
 
-def read_trip_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+#: Files taken per micro-batch, so a large backlog is worked off in bounded batches.
+FILES_PER_TRIGGER = 1000
+
+
+def read_trip_stream(spark: SparkSession, path: str,
+                     files_per_trigger: int | None = FILES_PER_TRIGGER,
                      source_schema: T.StructType | None = None) -> DataFrame:
     """Stream raw trip records from a folder (or a single file) of Parquet files.
 
     Files are read with a fixed schema (a stream cannot infer one) and each
-    file is taken exactly once; the checkpoint records which were taken.
+    file is taken exactly once; the checkpoint records which were taken.  At
+    most ``files_per_trigger`` files enter one micro-batch.
     """
     reader = spark.readStream.schema(source_schema or raw_stream_schema())
     if files_per_trigger:
