@@ -5,6 +5,7 @@ All paths live under one root on the cluster's shared storage.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,8 @@ class Warehouse:
         return f"{self.root}/gold/{name}"
 
     def marker_path(self, month: str, step: str) -> str:
-        return f"{self.root}/runs/{month}/{step}.done"
+        attempt = files.read_text(self.spark, f"{self.root}/runs/{month}/CURRENT") or "none"
+        return f"{self.root}/runs/{month}/{attempt.strip()}/{step}.done"
 
     # ------------------------------------------------------------ tables
     def bronze(self) -> DataFrame:
@@ -101,9 +103,8 @@ class Warehouse:
     def marked(self, month: str, step: str) -> str | None:
         return files.read_text(self.spark, self.marker_path(month, step))
 
-    def clear_marks(self, month: str, steps) -> None:
-        for step in steps:
-            path = self.marker_path(month, step)
-            if files.exists(self.spark, path):
-                files.write_text(self.spark, path, "")
-                files.delete(self.spark, path)
+    def start_attempt(self, month: str) -> str:
+        """Begin a fresh run of ``month``: later markers belong to a new attempt folder."""
+        attempt = uuid.uuid4().hex
+        files.write_text(self.spark, f"{self.root}/runs/{month}/CURRENT", attempt)
+        return attempt

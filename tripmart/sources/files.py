@@ -56,9 +56,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete one file this job created (markers only; never data folders)."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p) and fs.isFile(p):
-        fs.delete(p, False)
