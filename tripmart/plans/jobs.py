@@ -132,8 +132,8 @@ def validate_all_months(spark: SparkSession, root: str) -> DataFrame:
     inputs, wh = _fresh(spark, root, "gate-all")
     _load_all_months(inputs, wh)
     results = quality.gate_results(wh.bronze())
-    quality.record_results(results, wh.gate_history_path, "gate-all")
-    return quality.validate_all_months(wh.bronze())
+    recorded = quality.record_results(results, wh.gate_history_path, "gate-all")
+    return quality.month_verdicts(recorded)
 
 
 # ---------------------------------------------------------------- star schema
