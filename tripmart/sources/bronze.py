@@ -164,10 +164,6 @@ def replace_table(df: DataFrame, target: str, partition_by: str | None = None) -
     writer.parquet(target)
 
 
-def read_table_at(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
-
-
 #: Name of a delivered monthly trip file, e.g. ``yellow_tripdata_2023-01.parquet``.
 MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4}-\d{2})\.parquet$"
 
