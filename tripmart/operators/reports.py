@@ -78,6 +78,28 @@ def top_zones(silver: DataFrame, zones: DataFrame, role: str = "pickup", k: int
     return top_k(groups, order, k).select("rank", "borough", "zone", "trips")
 
 
+def top_routes(silver: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    """Busiest pickup-to-dropoff zone pairs, named by zone, with revenue and mean duration.
+
+    Trips are reduced to one row per id pair before the two lookup joins;
+    unlisted ids drop out, and ids sharing a name merge.  Ties are broken by
+    the pickup, then the dropoff zone name, NULL first.
+    """
+    pairs = silver.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        _trips(), exact_sum("total_amount").alias("rev"),
+        F.sum("trip_duration_minutes").alias("minutes"))
+    pu = _zone_names(zones, "pickup_location_id", pickup_zone="Zone")
+    do = _zone_names(zones, "dropoff_location_id", dropoff_zone="Zone")
+    named = pairs.join(pu, "pickup_location_id", "inner").join(do, "dropoff_location_id", "inner")
+    groups = named.groupBy("pickup_zone", "dropoff_zone").agg(
+        F.sum("trips").cast("long").alias("trips"),
+        F.sum("rev").cast("decimal(18,2)").alias("revenue"),
+        (F.sum("minutes") / F.sum("trips")).alias("avg_duration_minutes"))
+    order = [F.desc("trips"), F.asc_nulls_first("pickup_zone"), F.asc_nulls_first("dropoff_zone")]
+    return top_k(groups, order, k).select("rank", "pickup_zone", "dropoff_zone", "trips",
+                                          "revenue", "avg_duration_minutes")
+
+
 def top_zones_per_borough(silver: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
     """Within each borough, the ``k`` pickup zones (by name) with most trips."""
     per_id = count_by(silver, ["pickup_location_id"])

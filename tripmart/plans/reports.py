@@ -28,6 +28,12 @@ def top_dropoff_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return reports.top_zones(t.silver(), t.zones(), "dropoff", k)
 
 
+def top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest pickup-to-dropoff zone pairs of valid trips."""
+    t = TripInputs(spark, root)
+    return reports.top_routes(t.silver(), t.zones(), k)
+
+
 def top_zones_per_borough(spark: SparkSession, root: str) -> DataFrame:
     """The three busiest pickup zones within each borough."""
     t = TripInputs(spark, root)
