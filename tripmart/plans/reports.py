@@ -14,6 +14,7 @@ from tripmart.operators.cleaning import is_valid_trip, rejection_counts as _reje
 from tripmart.operators.modelling import fact_trips
 from tripmart.operators.quantiles import approx_percentiles
 from tripmart.plans.inputs import TripInputs
+from tripmart.session import new_run_dir
 
 
 def top_pickup_zones(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -205,8 +206,15 @@ def preview_silver(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 def profile_raw_month(spark: SparkSession, root: str) -> DataFrame:
-    """Row count, fare and distance statistics and anomaly counts per monthly file."""
-    return profiling.profile_raw_month(TripInputs(spark, root).raw())
+    """Row count, fare and distance statistics and anomaly counts per monthly file.
+
+    The delivered columns (name, type, nullability) are listed alongside, in
+    ``raw_schema`` under the run's folder, for whoever reviews the profile.
+    """
+    inputs = TripInputs(spark, root)
+    listing = profiling.profile_schema(inputs.raw_as_delivered())
+    listing.coalesce(1).write.parquet(f"{new_run_dir(spark, 'profile')}/raw_schema")
+    return profiling.profile_raw_month(inputs.raw())
 
 
 def rejection_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -273,10 +281,16 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate fare quantiles per monthly file (rank error at most 0.01% of n)."""
+    """Approximate fare quantiles per monthly file (rank error at most 0.01% of n).
+
+    A month whose fares are all missing still gets its rows, with NULL fares.
+    """
     raw = TripInputs(spark, root).raw()
-    out = approx_percentiles(raw, ["file_month"], "fare_amount",
-                             [0.25, 0.5, 0.75, 0.9, 0.99], accuracy=10000)
+    qs = [0.25, 0.5, 0.75, 0.9, 0.99]
+    found = approx_percentiles(raw, ["file_month"], "fare_amount", qs, accuracy=10000)
+    wanted = raw.select("file_month").distinct().select(
+        "file_month", F.explode(F.array(*[F.lit(q) for q in qs])).alias("quantile"))
+    out = wanted.join(found, ["file_month", "quantile"], "left")
     return out.select("file_month", "quantile", F.col("value").alias("fare"))
 
 
