@@ -118,6 +118,7 @@ def test_zone_text_stays_text(spark, tmp_path):
     path.write_text("LocationID,Borough,Zone,service_zone\n1,N/A,NA,N/A\n2,Alpha,,Core\n")
     rows = read_zone_csv(spark, str(path)).orderBy("LocationID").collect()
     assert (rows[0].Borough, rows[0].Zone, rows[0].service_zone) == ("N/A", "NA", "N/A")
+    assert rows[1].Zone is None
 
 
 def test_ingest_from_a_folder_of_monthly_files(spark, raw):

@@ -91,10 +91,24 @@ def read_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return conform(read_table(spark, root, "zone_lookup"), ZONE_SCHEMA)
 
 
+def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A small lookup delivered as CSV with a header, read with a declared schema.
+
+    Only empty fields become NULL; text such as ``NA`` or ``N/A`` stays text.
+    A missing path raises Spark's ``AnalysisException``.
+    """
+    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+
+
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The zone list as delivered in CSV; text such as ``NA`` stays text."""
-    return (spark.read.option("header", True).option("nullValue", None)
-            .option("emptyValue", "").schema(ZONE_SCHEMA).csv(path))
+    """The zone list as delivered in CSV."""
+    return read_lookup_csv(spark, path, ZONE_SCHEMA)
+
+
+def read_seed_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A curated seed in CSV: ``kind`` is ``vendor`` or ``payment``."""
+    schema = {"vendor": VENDOR_SEED_SCHEMA, "payment": PAYMENT_SEED_SCHEMA}[kind]
+    return read_lookup_csv(spark, path, schema)
 
 
 def read_vendor_seed(spark: SparkSession, root: str) -> DataFrame:
