@@ -391,6 +391,32 @@ def passenger_count_distribution(silver: DataFrame) -> DataFrame:
                       "avg_fare")
 
 
+def flat_fare_deviations(silver: DataFrame, ratecode: float = 2.0) -> DataFrame:
+    """Per month, flat-rate trips whose fare differs from the month's usual flat fare.
+
+    The usual fare is the most common ``fare_amount`` among the month's trips
+    with that rate code (the smallest on ties).  Trips are first counted per
+    (month, fare), so the window that picks the usual fare sees one row per
+    distinct fare, not one per trip.
+    """
+    flat = silver.where(F.col("ratecode_id") == ratecode)
+    per_fare = flat.groupBy("year_month", "fare_amount").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum("total_amount").alias("rev"))
+    w = Window.partitionBy("year_month").orderBy(F.desc("n"), F.asc("fare_amount"))
+    usual = (per_fare.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+             .select("year_month", F.col("fare_amount").alias("usual_fare")))
+    off = F.col("fare_amount") != F.col("usual_fare")
+    out = per_fare.join(usual, "year_month").groupBy("year_month", "usual_fare").agg(
+        F.sum("n").cast("long").alias("flat_trips"),
+        F.coalesce(F.sum(F.when(off, F.col("n"))), F.lit(0)).cast("long").alias(
+            "deviating_trips"),
+        F.coalesce(F.sum(F.when(off, F.col("rev"))), F.lit(0)).cast("decimal(18,2)").alias(
+            "deviating_revenue"))
+    return out.select("year_month", "usual_fare", "flat_trips", "deviating_trips",
+                      share("deviating_trips", "flat_trips").alias("deviating_share"),
+                      "deviating_revenue")
+
+
 # ---------------------------------------------------------------- keys
 
 def trip_key_collisions(valid_bronze: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ scan's stage and aggregates; lookups are joined to the aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions import exact_sum
 from tripmart.operators import modelling, profiling, reports
 from tripmart.operators.cleaning import is_valid_trip, rejection_counts as _rejections
 from tripmart.operators.modelling import fact_trips
 from tripmart.operators.quantiles import approx_percentiles
 from tripmart.plans.inputs import TripInputs
 from tripmart.session import new_run_dir
+from tripmart.sources.conform import schema_drift
 
 
 def top_pickup_zones(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -192,6 +194,11 @@ def orphan_zone_trips(spark: SparkSession, root: str) -> DataFrame:
     return reports.orphan_zone_trips(t.silver(), t.zones())
 
 
+def flat_fare_deviations(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, flat-rate trips whose fare differs from the usual flat fare."""
+    return reports.flat_fare_deviations(TripInputs(spark, root).silver())
+
+
 def trip_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Trip keys shared by several valid trips."""
     bronze = TripInputs(spark, root).bronze()
@@ -250,7 +257,6 @@ def month_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     One pass: the fact is a row-for-row projection of silver, so its count
     is the valid-row count of the same scan.
     """
-    from tripmart.functions import exact_sum
     bronze = TripInputs(spark, root).bronze()
     valid = F.coalesce(is_valid_trip(), F.lit(False))
     out = bronze.groupBy("year_month").agg(
@@ -266,7 +272,6 @@ def month_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Each delivered table's columns against the declared raw schema."""
-    from tripmart.sources.conform import schema_drift
     t = TripInputs(spark, root)
     declared_df = t.raw_as_delivered("yellow_trips")
     declared = declared_df.schema
@@ -320,7 +325,6 @@ def approx_top_pickup_zones(spark: SparkSession, root: str, support: float = 0.0
     most one row per zone and task, so the counts are exact and cheap; ids
     are kept when their count reaches ``support`` of all valid trips.
     """
-    from pyspark.sql import Window
     silver = TripInputs(spark, root).silver()
     per = silver.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("approx_trips"))
     total = F.sum("approx_trips").over(Window.partitionBy())

@@ -8,6 +8,7 @@ a job killed mid-write is repaired by running it again.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.cleaning import tag_partition
 from tripmart.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FILE_MONTH, PARTITION
 from tripmart.sources import files
-from tripmart.sources.inputs import check_month, month_range
+from tripmart.sources.inputs import check_month, month_range, read_month_file
 
 
 class MissingMonth(ValueError):
@@ -171,7 +172,6 @@ MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4}-\d{2})\.parquet$"
 def month_files(spark: SparkSession, raw_dir: str, pattern: str = MONTH_FILE_PATTERN
                 ) -> dict[str, str]:
     """Delivered monthly files of a folder, by month (a listing; no rows are read)."""
-    import re
     rx = re.compile(pattern)
     out = {}
     for name in files.list_names(spark, raw_dir):
@@ -183,7 +183,6 @@ def month_files(spark: SparkSession, raw_dir: str, pattern: str = MONTH_FILE_PAT
 
 def ingest_new_month_files(spark: SparkSession, raw_dir: str, target: str) -> list[LoadReport]:
     """Load the monthly files of ``raw_dir`` whose month bronze does not hold yet."""
-    from tripmart.sources.inputs import read_month_file
     present = set(loaded_months(spark, target))
     reports = []
     for month, path in sorted(month_files(spark, raw_dir).items()):
