@@ -47,9 +47,31 @@ def union_values(df: DataFrame, cols: list[str], name: str) -> DataFrame:
             .distinct())
 
 
+def month_timestamps(silver: DataFrame) -> DataFrame:
+    """Distinct ``(year_month, full_datetime)`` of silver's pickups and dropoffs.
+
+    Kept per month so the datetime dimension of any set of months is a
+    distinct over these small sets (at most a few million seconds per month)
+    instead of a scan of every trip.
+    """
+    return (silver.select("year_month", F.explode(F.array("pickup_datetime", "dropoff_datetime"))
+                          .alias("full_datetime"))
+            .where(F.col("full_datetime").isNotNull()).distinct())
+
+
+def month_vendors(silver: DataFrame) -> DataFrame:
+    """Distinct ``(year_month, vendor_id)`` of silver (NULL is one value)."""
+    return silver.select("year_month", "vendor_id").distinct()
+
+
 def dim_datetime(silver: DataFrame) -> DataFrame:
     """One row per distinct pickup or dropoff time of silver, with calendar parts."""
-    ts = union_values(silver, ["pickup_datetime", "dropoff_datetime"], "full_datetime")
+    return datetime_rows(
+        union_values(silver, ["pickup_datetime", "dropoff_datetime"], "full_datetime"))
+
+
+def datetime_rows(ts: DataFrame) -> DataFrame:
+    """Calendar attributes of a column ``full_datetime`` of distinct timestamps."""
     t = F.col("full_datetime")
     return ts.where(t.isNotNull()).select(
         datetime_key(t).alias("datetime_key"),
