@@ -83,6 +83,38 @@ def _write_partition(batch: DataFrame, target: str, month: str) -> None:
     batch.select(*data_cols).write.mode("overwrite").parquet(partition_path(target, month))
 
 
+#: Folder inside bronze that records every load; Spark skips names starting with ``_``.
+LOAD_LOG = "_loads"
+
+
+def _log_loads(spark: SparkSession, target: str, counts: dict[str, int]) -> None:
+    """Append ``(year_month, rows)`` of the partitions just written to the load log."""
+    from datetime import datetime, timezone
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(m, int(n), now) for m, n in sorted(counts.items())]
+    (spark.createDataFrame(rows, "year_month string, rows bigint, loaded_at timestamp_ntz")
+     .coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{LOAD_LOG}"))
+
+
+def partition_rows(spark: SparkSession, target: str) -> dict[str, int]:
+    """Rows per bronze partition, from the load log (no data is scanned).
+
+    A partition the log does not know (written by other means) is counted
+    directly, that partition only.
+    """
+    present = loaded_months(spark, target)
+    known: dict[str, int] = {}
+    log = f"{target.rstrip('/')}/{LOAD_LOG}"
+    if files.exists(spark, log):
+        latest = spark.read.parquet(log).groupBy(PARTITION).agg(
+            F.max_by("rows", "loaded_at").alias("rows")).collect()
+        known = {r[0]: int(r[1]) for r in latest}
+    out = {}
+    for m in present:
+        out[m] = known[m] if m in known else read_partition(spark, target, m).count()
+    return out
+
+
 def replace_partition(spark: SparkSession, batch: DataFrame, target: str, month: str,
                       require_rows: bool = True) -> LoadReport:
     """Replace the ``year_month = month`` partition of bronze with ``batch``.
@@ -90,21 +122,21 @@ def replace_partition(spark: SparkSession, batch: DataFrame, target: str, month:
     ``batch`` holds raw records (any ``file_month``); they are tagged with
     ``month`` from the argument, not from the rows.  With ``require_rows`` an
     empty batch means the month's file is missing: an error, and bronze is
-    left unchanged.  Rows loaded are counted while writing (no second scan).
+    left unchanged.  Rows loaded are counted while writing (no second scan);
+    rows replaced and the table total come from the load log, so the report
+    never scans the table.
     """
     check_month(month)
     if require_rows and batch.limit(1).count() == 0:
         raise MissingMonth(f"no delivered file for month {month}")
-    before = 0
-    ppath = partition_path(target, month)
-    if _path_exists(spark, ppath):
-        before = read_partition(spark, target, month).count()
+    before = partition_rows(spark, target)
     obs = Observation(f"load_{month.replace('-', '_')}")
     tagged = tag_partition(batch, month).select(*BRONZE_COLUMNS)
     _write_partition(tagged.observe(obs, F.count(F.lit(1)).alias("rows")), target, month)
     loaded = int(obs.get["rows"])
-    total = read_bronze(spark, target).count()
-    return LoadReport(month, before, loaded, total)
+    _log_loads(spark, target, {month: loaded})
+    after = dict(before, **{month: loaded})
+    return LoadReport(month, before.get(month, 0), loaded, sum(after.values()))
 
 
 def load_month(spark: SparkSession, raw: DataFrame, target: str, month: str) -> LoadReport:
@@ -112,18 +144,27 @@ def load_month(spark: SparkSession, raw: DataFrame, target: str, month: str) ->
     return replace_partition(spark, month_file(raw, month), target, month)
 
 
-def load_months(spark: SparkSession, raw: DataFrame, target: str, wanted: list[str]) -> None:
+def load_months(spark: SparkSession, raw: DataFrame, target: str, wanted: list[str]
+                ) -> dict[str, int]:
     """Replace the partitions of ``wanted`` months with their delivered rows, in one write.
 
     Dynamic partition overwrite replaces exactly the partitions present in the
     batch, so this equals loading each month in turn.  Every month must have
-    rows (the caller checks delivery).
+    rows (the caller checks delivery).  Rows per month are counted while
+    writing and returned.
     """
     for m in wanted:
         check_month(m)
     batch = tag_partition(raw.where(F.col(FILE_MONTH).isin(*wanted))).select(*BRONZE_COLUMNS)
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    obs = Observation("load_months")
+    counted = batch.observe(obs, *[F.count_if(F.col(PARTITION) == m).alias(f"m{i}")
+                                   for i, m in enumerate(wanted)])
+    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(target))
+    got = obs.get
+    counts = {m: int(got[f"m{i}"]) for i, m in enumerate(wanted)}
+    _log_loads(spark, target, counts)
+    return counts
 
 
 def backfill(spark: SparkSession, raw: DataFrame, target: str, first: str, last: str,
@@ -141,9 +182,8 @@ def backfill(spark: SparkSession, raw: DataFrame, target: str, first: str, last:
     missing = [m for m in wanted if m not in have]
     if missing:
         raise MissingMonth(f"no delivered file for months {missing}")
-    load_months(spark, raw, target, wanted)
-    return read_bronze(spark, target).where(F.col(PARTITION).isin(*wanted)).groupBy(
-        PARTITION).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    counts = load_months(spark, raw, target, wanted)
+    return spark.createDataFrame(sorted(counts.items()), "year_month string, rows_loaded bigint")
 
 
 def ingest_new_months(spark: SparkSession, raw: DataFrame, target: str) -> list[LoadReport]:
