@@ -1,10 +1,8 @@
 import os
-import shutil
-import tempfile
 
 import pytest
 
-from tripmart.session import build_session
+from tripmart.session import build_session, shared_root
 
 
 def data_dir(sf: str) -> str:
@@ -14,11 +12,11 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tripmart-tests-")
-    session = build_session(
-        "local[8]", app_name="tripmart-tests", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": scratch, "spark.driver.memory": "8g"})
+    session = build_session("local[8]", app_name="tripmart-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
+    # jobs write under the session's spark.checkpoint.dir; a local session
+    # without one gets a private temporary folder
+    shared_root(session)
     yield session
     session.stop()
-    shutil.rmtree(scratch, ignore_errors=True)
