@@ -30,3 +30,12 @@ def test_job_matches_sql(spark, name, scale):
 
 def test_every_sql_file_has_a_job():
     assert set(reference_sql.names()) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", ["profile_raw_month", "validate_all_months"])
+def test_exact_medians_on_months_larger_than_the_sketch(spark, name):
+    # at sf0.1 every month holds more values than the sketch accuracy, so the
+    # medians come from the bracketed band rather than from whole months
+    root = data_dir("sf0.1")
+    problems = compare(JOBS[name](spark, root), reference_sql.load(name), root)
+    assert not problems, problems
