@@ -40,20 +40,20 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
-    from tripmart.plans import jobs, pipeline, reports
+    from tripmart.plans import jobs, monthly_job, reports
     from tripmart.plans.inputs import TripInputs
     from tripmart.plans.warehouse import Warehouse
     from tripmart.sources.bronze import delivered_months
 
     if args.command == "run-month":
         inputs, wh = TripInputs(spark, args.tables), Warehouse(spark, args.warehouse)
-        result = pipeline.run_month(spark, inputs, wh, args.month, resume=args.resume)
+        result = monthly_job.run_month(spark, inputs, wh, args.month, resume=args.resume)
         print(json.dumps(result.__dict__))
         return 0 if result.gate_passed and not result.constraint_failures else 1
     if args.command == "catch-up":
         inputs, wh = TripInputs(spark, args.tables), Warehouse(spark, args.warehouse)
         months = args.months or delivered_months(inputs.raw())
-        print(json.dumps({"passing": pipeline.catch_up(spark, inputs, wh, months)}))
+        print(json.dumps({"passing": monthly_job.catch_up(spark, inputs, wh, months)}))
         return 0
     job = getattr(reports, args.name, None) or getattr(jobs, args.name, None)
     if job is None or not callable(job):

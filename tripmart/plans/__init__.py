@@ -1,4 +1,4 @@
-"""Jobs composed from the operators: reports, the monthly pipeline and its variants.
+"""Jobs composed from the operators: reports, the monthly job and its variants.
 
 Every job takes the Spark session and the folder holding the delivered
 tables, and returns a DataFrame.

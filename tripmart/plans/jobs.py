@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import modelling, profiling, quality, reports
-from tripmart.plans import pipeline
+from tripmart.plans import monthly_job
 from tripmart.plans.inputs import TripInputs
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import PARTITION
@@ -141,15 +141,15 @@ def validate_all_months(spark: SparkSession, root: str) -> DataFrame:
 def build_silver_trips(spark: SparkSession, root: str) -> DataFrame:
     """Silver trips from every delivered month, published as the ``stg_trips`` view."""
     silver = TripInputs(spark, root).silver()
-    silver.createOrReplaceTempView(pipeline.SILVER_VIEW)
-    return spark.table(pipeline.SILVER_VIEW)
+    silver.createOrReplaceTempView(monthly_job.SILVER_VIEW)
+    return spark.table(monthly_job.SILVER_VIEW)
 
 
 def _built(spark: SparkSession, root: str, name: str) -> Warehouse:
     inputs, wh = _fresh(spark, root, name)
     _load_all_months(inputs, wh)
-    pipeline.load_lookups(wh, inputs)
-    pipeline.build_gold(wh, None)
+    monthly_job.load_lookups(wh, inputs)
+    monthly_job.build_gold(wh, None)
     return wh
 
 
@@ -196,7 +196,7 @@ def build_fact_trips(spark: SparkSession, root: str) -> DataFrame:
 def test_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build silver and gold from every month and run the 28 constraint checks."""
     wh = _built(spark, root, "star-tests")
-    return quality.check_constraints(pipeline.gold_tables(wh, None))
+    return quality.check_constraints(monthly_job.gold_tables(wh, None))
 
 
 def refresh_gold_after_reload(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +204,7 @@ def refresh_gold_after_reload(spark: SparkSession, root: str) -> DataFrame:
     inputs = TripInputs(spark, root)
     wh = _built(spark, root, "refresh")
     changed = [r.month for r in reload_month(spark, wh, inputs.reissue())]
-    pipeline.refresh_gold(wh, changed)
+    monthly_job.refresh_gold(wh, changed)
     return wh.gold("fact_trips").select(*modelling.FACT_COLUMNS)
 
 
@@ -214,8 +214,8 @@ def run_month_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Run the monthly job for every delivered month in order; report each month."""
     inputs, wh = _fresh(spark, root, "monthly")
     for month in bronze_io.delivered_months(inputs.raw()):
-        pipeline.run_month(spark, inputs, wh, month)
-    return pipeline.month_status(wh)
+        monthly_job.run_month(spark, inputs, wh, month)
+    return monthly_job.month_status(wh)
 
 
 def resume_stopped_run(spark: SparkSession, root: str, month: str | None = None,
@@ -224,13 +224,13 @@ def resume_stopped_run(spark: SparkSession, root: str, month: str | None = None,
     inputs, wh = _fresh(spark, root, "resume")
     months = bronze_io.delivered_months(inputs.raw())
     month = month or months[-1]
-    pipeline.catch_up(spark, inputs, wh, [m for m in months if m < month])
+    monthly_job.catch_up(spark, inputs, wh, [m for m in months if m < month])
     try:
-        pipeline.run_month(spark, inputs, wh, month, interrupt_after=stopped_in)
-    except pipeline.RunInterrupted:
+        monthly_job.run_month(spark, inputs, wh, month, interrupt_after=stopped_in)
+    except monthly_job.RunInterrupted:
         pass
-    pipeline.run_month(spark, inputs, wh, month, resume=True)
-    return pipeline.month_status(wh).where(F.col(PARTITION) == month)
+    monthly_job.run_month(spark, inputs, wh, month, resume=True)
+    return monthly_job.month_status(wh).where(F.col(PARTITION) == month)
 
 
 def quickstart_top_zones(spark: SparkSession, root: str, month: str | None = None,
@@ -242,7 +242,7 @@ def quickstart_top_zones(spark: SparkSession, root: str, month: str | None = Non
     """
     inputs, wh = _fresh(spark, root, "quickstart")
     month = month or bronze_io.delivered_months(inputs.raw())[0]
-    result = pipeline.run_month(spark, inputs, wh, month)
+    result = monthly_job.run_month(spark, inputs, wh, month)
     empty = spark.createDataFrame([], "rank bigint, borough string, zone string, trips bigint")
     if not result.gate_passed or (result.constraint_failures or 0) > 0:
         return empty
