@@ -79,3 +79,23 @@ def test_vendor_totals_survive_restart(spark):
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.col("total_amount").cast("decimal(18,2)")).cast("decimal(18,2)").alias("revenue"))
     assert _sorted(got.select("vendor_id", "trips", "revenue")) == _sorted(want)
+
+
+def test_hourly_windows_and_month_metrics_survive_restart(spark):
+    root = data_dir("sf0.001")
+    folder, parts = _split_input(spark, root, parts=2)
+    inbox = new_run_dir(spark, "t-inbox3")
+    hourly, quality = new_run_dir(spark, "t-hourly"), new_run_dir(spark, "t-quality")
+    for step, p in enumerate(parts):
+        shutil.copytree(p, f"{inbox}/p{step}")
+        for build, run in ((streams.hourly_pickups, hourly), (streams.month_quality, quality)):
+            stream = read_trip_stream(spark, f"{inbox}/*")
+            streams.start_snapshots(build(stream), f"{run}/out", f"{run}/ck").awaitTermination()
+    silver = clean_trips(bronze_view(spark.read.parquet(f"{root}/yellow_trips.parquet")
+                                     .select("file_month", *BRONZE_COLUMNS[1:])))
+    got = streams.latest_snapshot(spark, f"{hourly}/out")
+    assert got.agg(F.sum("trips")).first()[0] == silver.count()
+    assert got.where(F.col("w.end") != F.col("w.start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+    months = streams.latest_snapshot(spark, f"{quality}/out")
+    raw_rows = spark.read.parquet(f"{root}/yellow_trips.parquet").count()
+    assert months.agg(F.sum("rows")).first()[0] == raw_rows
