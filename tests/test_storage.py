@@ -131,3 +131,12 @@ def test_ingest_from_a_folder_of_monthly_files(spark, raw):
     loaded = bronze_io.ingest_new_month_files(spark, folder, target)
     assert [(r.month, r.rows_loaded) for r in loaded] == [("2023-01", 17), ("2023-02", 5)]
     assert bronze_io.ingest_new_month_files(spark, folder, target) == []
+
+
+def test_missing_monthly_file_is_an_error(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+    from tripmart.sources.inputs import read_month_file
+    with pytest.raises(AnalysisException):
+        read_month_file(spark, str(tmp_path / "yellow_tripdata_2023-09.parquet"), "2023-09")
+    with pytest.raises(ValueError):
+        read_month_file(spark, str(tmp_path / "x.parquet"), "2023-9")
