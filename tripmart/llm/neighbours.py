@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from tripmart.llm import blocks
 
 #: Random lines of the index.
-LINES = 48
+LINES = 96
 #: Lines on which a vector must fall into the query's window to be verified.
-COLLISIONS = 30
+COLLISIONS = 65
 #: Half a window's width at first, in standard deviations of a projection, and its growth.
-HALF_WIDTH, GROWTH = 0.4, 1.35
-#: Share of a block's vectors that a query verifies before it stops, besides the k wanted.
-VERIFIED_SHARE = 0.04
+HALF_WIDTH, GROWTH = 1.25, 1.15
+#: Vectors that a query verifies in a block before it stops: a share, and a number at least.
+VERIFIED_SHARE, LEAST_VERIFIED = 0.15, 256
 
 
 def lines(width: int, count: int = LINES) -> np.ndarray:
@@ -35,34 +35,43 @@ def lines(width: int, count: int = LINES) -> np.ndarray:
 
 
 class SortedProjections:
-    """The index of one block of unit vectors."""
+    """The index of one block of unit vectors: one sorted array for each line.
+
+    The arrays lie one after the other, each raised above the one before, so
+    that the ends of a query's windows are found on all lines at once.
+    """
 
     def __init__(self, units: np.ndarray):
         self.along = lines(units.shape[1])
         projected = units @ self.along
-        self.order = np.argsort(projected, axis=0).T.copy()
-        self.sorted = np.sort(projected, axis=0).T.copy()
-        self.spread = float(self.sorted.std()) or 1.0
+        self.spread = float(projected.std()) or 1.0
+        self.reach = float(np.abs(projected).max()) + 1.0
+        self.lift = np.arange(projected.shape[1]) * 4 * self.reach
+        self.first = np.arange(projected.shape[1]) * len(units)
+        self.order = np.argsort(projected, axis=0).T.ravel()
+        self.sorted = (np.sort(projected, axis=0) + self.lift).T.ravel()
+        self.size = len(units)
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Positions of the vectors that collide often enough with a unit query."""
-        size = self.order.shape[1]
-        centre = query @ self.along
-        counts = np.zeros(size, np.int32)
-        low = np.array([np.searchsorted(line, at) for line, at in zip(self.sorted, centre)])
-        high = low.copy()
+        centre = np.clip(query @ self.along, -self.reach, self.reach)
+        counts = np.zeros(self.size, np.int64)
         half = HALF_WIDTH * self.spread
+        low = high = np.searchsorted(self.sorted, centre + self.lift)
         while True:
-            new = []
-            for i, line in enumerate(self.sorted):
-                left = np.searchsorted(line, centre[i] - half, side="left")
-                right = np.searchsorted(line, centre[i] + half, side="right")
-                new += [self.order[i, left:low[i]], self.order[i, high[i]:right]]
-                low[i], high[i] = min(left, low[i]), max(right, high[i])
-            counts += np.bincount(np.concatenate(new), minlength=size).astype(np.int32)
+            within = min(half, 0.9 * self.reach)
+            left = np.searchsorted(self.sorted, centre - within + self.lift)
+            right = np.searchsorted(self.sorted, centre + within + self.lift, side="right")
+            left, right = np.maximum(left, self.first), np.minimum(right, self.first + self.size)
+            new = [self.order[a:b] for a, b in zip(left.tolist(), low.tolist())]
+            new += [self.order[a:b] for a, b in zip(high.tolist(), right.tolist())]
+            counts += np.bincount(np.concatenate(new), minlength=self.size)
+            low, high = left, right
             found = np.flatnonzero(counts >= COLLISIONS)
-            if len(found) >= min(wanted, size):
+            if len(found) >= min(wanted, self.size):
                 return found
+            if within < half:  # the windows hold all that they can
+                return np.arange(self.size)
             half *= GROWTH
 
 
@@ -87,7 +96,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
                 units = rows / norms[:, None]
                 if row["ids"] != indexed:
                     indexed, index = row["ids"], SortedProjections(units)
-                wanted = k + 1 + int(VERIFIED_SHARE * len(ids))
+                wanted = k + 1 + max(LEAST_VERIFIED, int(VERIFIED_SHARE * len(ids)))
                 found = []
                 for own, query in zip(query_ids, asked):
                     length = np.linalg.norm(query)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import blocks, bpe, language, mixing, neighbours, simhash, topk
+from tripmart.llm import blocks, bpe, language, mixing, neighbours, repeats, simhash, topk
 
 #: One in this many rows is kept out of training, by the id's checksum.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -67,3 +67,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens: how many, and digests of the ids and of what they decode to."""
     return bpe.encoded(table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"],
                        with_ids=False)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that repeat anywhere."""
+    found = repeats.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
