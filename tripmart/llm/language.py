@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from tripmart.llm import batches as arrow
 SYMBOLS = 64
 UNKNOWN = "und"
 #: Texts with fewer letters are too short to be rejected by their entropy.
-LETTERS_TO_REJECT = 50
+LETTERS_TO_REJECT = 200
 #: Marks the seam between texts; two of them keep a text's contexts its own.
 SEAM = 255
 
@@ -148,41 +149,65 @@ def learn(labelled: DataFrame) -> dict[str, LanguageModel]:
             for language, rows in counts.groupby("lang")}
 
 
+class Identifier:
+    """The models of all languages, laid out for scoring."""
+
+    def __init__(self, models: dict[str, LanguageModel]):
+        self.names = np.array([*sorted(models), UNKNOWN], object)
+        self.tables = [models[name].table() for name in self.names[:-1]]
+        self.limits = np.array([models[name].limit for name in self.names[:-1]] + [0.0])
+
+    def of(self, column: pa.Array) -> dict[str, pa.Array]:
+        """lang_pred, score, bits and rejected of every text."""
+        count = len(column)
+        grams, owner, letters = trigrams(arrow.texts(column))
+        length = np.maximum(np.bincount(owner, minlength=count), 1)
+        known = (letters > 0) & bool(self.tables)
+        bits = np.array([np.bincount(owner, table[grams], count) / length for table in self.tables]
+                        or [np.zeros(count)])
+        best = np.where(known, bits.argmin(axis=0), len(self.names) - 1)
+        least = bits.min(axis=0)
+        rejected = ~known | (letters >= LETTERS_TO_REJECT) & (least > self.limits[best])
+        return {"lang_pred": pa.array(self.names[best], pa.string()),
+                "score": pa.array(np.where(known, 1 / np.exp2(least - bits).sum(axis=0), 0.0)),
+                "bits": pa.array(least, mask=~known), "rejected": pa.array(rejected)}
+
+
 def identify(documents: DataFrame, models: dict[str, LanguageModel]) -> DataFrame:
-    """The documents' columns doc_id, with lang_pred, score, bits and rejected.
+    """doc_id, lang_pred, score, bits and rejected of every document.
 
     ``bits``: the best model's cross-entropy per symbol; ``score``: that model's
     share of the likelihood of an average symbol.  Texts that are null or have
     no letter get lang_pred "und", score 0, null bits, and are rejected, as are
     longer texts above their language's limit.  Ties go to the first language by
-    name.  With no model every text is "und".  Only doc_id and text are read.
+    name.  With no model every text is "und".  Only doc_id and text are read;
+    repeated rows are scored each for itself.
     """
-    names = sorted(models)
-    sent = documents.sparkSession.sparkContext.broadcast([models[name] for name in names])
+    sent = documents.sparkSession.sparkContext.broadcast(models)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [model.table() for model in sent.value]
-        limits = np.array([model.limit for model in sent.value])
+        identifier = Identifier(sent.value)
         for batch in arrow.slices(batches):
-            grams, owner, letters = trigrams(arrow.texts(batch.column("text")))
-            length = np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)
-            known = (letters > 0) & bool(names)
-            if names:
-                bits = np.array([np.bincount(owner, table[grams], batch.num_rows) / length
-                                 for table in tables])
-                best = bits.argmin(axis=0)
-                least = bits.min(axis=0)
-                share = 1 / np.exp2(least - bits).sum(axis=0)
-                rejected = ~known | (letters >= LETTERS_TO_REJECT) & (least > limits[best])
-            else:
-                best = np.zeros(batch.num_rows, int)
-                least = share = np.zeros(batch.num_rows)
-                rejected = ~known
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
-                 pa.array([names[i] if ok else UNKNOWN for i, ok in zip(best, known)], pa.string()),
-                 pa.array(np.where(known, share, 0.0)), pa.array(least, mask=~known),
-                 pa.array(rejected)], ["doc_id", "lang_pred", "score", "bits", "rejected"])
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column("doc_id")} | identifier.of(batch.column("text")))
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         scored, "doc_id long, lang_pred string, score double, bits double, rejected boolean")
+
+
+def recognised(documents: DataFrame, models: dict[str, LanguageModel]) -> DataFrame:
+    """The documents that ``identify`` does not reject, with all their columns.
+
+    A null ``lang`` becomes the language found; other values stay as they are.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(models)
+    at = documents.columns.index("lang")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identifier = Identifier(sent.value)
+        for batch in arrow.slices(batches):
+            found = identifier.of(batch.column("text"))
+            language = pc.coalesce(batch.column(at), found["lang_pred"])
+            yield batch.set_column(at, "lang", language).filter(pc.invert(found["rejected"]))
+
+    return documents.mapInArrow(kept, documents.schema)

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import blocks, bpe, language, mixing, neighbours, repeats, simhash, topk
+from tripmart.llm import (
+    blocks, bpe, html_text, language, licences, mixing, neighbours, repeats, simhash, topk, toxicity)
 
 #: One in this many rows is kept out of training, by the id's checksum.
 FOLDS, HELD_OUT_FOLD = 4, 2
 #: One vector in so many asks for its best matches, and for its nearest neighbours.
 SEARCH_EVERY, NEIGHBOURS_EVERY = 100, 50
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def held_out(doc_id: Column) -> Column:
@@ -74,3 +77,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.without_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or grants."""
+    return licences.scanned(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model of the labelled ones that are not held out."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.learn(documents, labels.filter(~held_out(F.col("doc_id"))))
+    return toxicity.scored(documents, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extracted(table(spark, folder, "pages"))

@@ -295,36 +295,66 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 (F.col("start") + F.col("span.stop")).alias("stop"))).alias("spans")))
 
 
+def cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int]:
+    """The bytes outside all spans, how many are gone, and in how many runs."""
+    if not spans:
+        return text, 0, 0
+    change = np.zeros(len(text) + 1, np.int32)
+    for span in spans:
+        change[span["start"]] += 1
+        change[span["stop"]] -= 1
+    gone = np.cumsum(change[:-1]) > 0
+    return (np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), len(runs(gone)[0]))
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the bytes left) of every document.
 
     Texts count as UTF-8 bytes, null as empty; a match never crosses documents.
     All copies of a repeated string are removed, the first too.  ``n_spans``
-    counts runs of removed bytes.  doc_ids must be unique: rows that repeat one
-    count as a single document with that text.  Columns other than doc_id and
-    text are ignored; an empty table gives no rows.
+    counts runs of removed bytes.  Rows that repeat a doc_id must repeat its text
+    too; the text then counts as standing elsewhere as well.  Columns other than
+    doc_id and text are ignored; an empty table gives no rows.
     """
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.slices(batches):
-            sizes, cut, parts, kept = [], [], [], []
-            for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(),
-                                   batch.column("spans").to_pylist()):
-                text = text or b""
-                gone = np.zeros(len(text) + 1, np.int32)
-                for span in spans or ():
-                    gone[span["start"]] += 1
-                    gone[span["stop"]] -= 1
-                flags = np.cumsum(gone[:-1]) > 0
-                sizes.append(len(text))
-                cut.append(int(flags.sum()))
-                parts.append(len(runs(flags)[0]))
-                kept.append(np.frombuffer(text, np.uint8)[~flags].tobytes() if cut[-1] else text)
+            texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            kept, gone, parts = zip(*map(cut, texts, batch.column("spans").to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(cut, pa.int64()),
-                 pa.array(parts, pa.int64()), pa.array(kept, pa.binary())],
+                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
+                 pa.array(gone, pa.int64()), pa.array(parts, pa.int64()), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return (documents.join(repeated_spans(documents), "doc_id", "left")
+            .select("doc_id", "text", "spans")
             .mapInArrow(removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+
+def cleaned(documents: DataFrame) -> DataFrame:
+    """The documents with all their columns, and only the text that ``without_repeats`` keeps.
+
+    A character that is cut in two goes as a whole.  ``n_chars``, if there, is
+    counted anew for texts that lost something.
+    """
+    short = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = repeated_spans(short).select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
+    schema, names = documents.schema, documents.columns
+
+    def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow.slices(batches):
+            columns = {name: batch.column(name) for name in names}
+            texts, counts = batch.column("text").to_pylist(), []
+            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+                if spans:
+                    texts[i] = cut(texts[i].encode(), spans)[0].decode(errors="ignore")
+            columns["text"] = pa.array(texts, pa.string())
+            if "n_chars" in columns:
+                counts = [len(text) if spans else old for text, spans, old in zip(
+                    texts, batch.column("_spans").to_pylist(), columns["n_chars"].to_pylist())]
+                columns["n_chars"] = pa.array(counts, columns["n_chars"].type)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return (documents.join(found, F.col("doc_id") == F.col("_of"), "left")
+            .select(*names, "_spans").mapInArrow(removed, schema))

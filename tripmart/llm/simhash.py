@@ -254,3 +254,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))
+
+
+def representatives(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    It is the one with the smallest doc_id; of rows that repeat that doc_id one stays.
+    """
+    own = near_duplicates(documents).groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    own = written(documents.sparkSession, own.filter("doc_id = component_id"), "representatives")
+    once, repeated = (own.filter(rows).select("doc_id") for rows in ("rows = 1", "rows > 1"))
+    return documents.join(once, "doc_id", "left_semi").unionByName(
+        documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
