@@ -7,14 +7,17 @@ still looks like itself.  The support vector machine works on the words'
 similarity to a few hundred landmark words (the Nystroem approximation).
 
 Labels are given for whole texts, so the machine also learns which word of a
-toxic text made it so: it starts from the word most typical of toxic texts, and
-then trains and chooses anew in turns.  A text scores as its worst word.
+toxic text made it so: it starts from the words most typical of toxic texts, and
+then trains and chooses anew in turns; words that hardly any other text has stay
+chosen.  A text is scored by its two worst words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nlargest
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,9 @@ TEXTS_PER_CLASS, WORDS_PER_TEXT = 2500, 1500
 #: Factor for each letter that a subsequence spans, and the most letters it may span.
 DECAY, SPAN = 0.7, 5
 #: Landmark words, rounds of choosing and training, and the weight of a wide margin.
-LANDMARKS, ROUNDS, MARGIN_WEIGHT = 300, 4, 1e-3
+LANDMARKS, ROUNDS, MARGIN_WEIGHT = 450, 4, 1e-4
+#: A word tells a toxic text if so many have it, and their share is so many times the others'.
+SEEN_OFTEN, TELLING_RATIO = 5, 20
 #: Words beyond this length count as if they had it when similarity is scaled.
 FULL_LENGTH = 9
 #: Words whose scores a task remembers.
@@ -78,22 +83,28 @@ class Subsequences:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the subsequences, and how a text's worst word becomes a score."""
+    """Weights of the subsequences, and how a text's worst words become a score."""
 
     weights: np.ndarray
-    offset: float
-    slope: float
-    by_length: float
+    of_text: np.ndarray  # weights of 1, the worst and second worst word, and the log of the words
 
     def of_words(self, subsequences: Subsequences, words: list[str]) -> np.ndarray:
         word, number, weight = subsequences.of(words)
         return np.bincount(word, self.weights[number] * weight, len(words))
 
-    def score(self, worst: np.ndarray, words: np.ndarray) -> np.ndarray:
-        at = self.offset + self.slope * worst + self.by_length * np.log1p(words)
+    def score(self, texts: list[list[float]]) -> np.ndarray:
+        """Scores of texts from the scores of their different words."""
+        at = text_features(texts) @ self.of_text
         return 1 / (1 + np.exp(-np.clip(at, -50, 50)))
 
 
+def text_features(texts: list[list[float]]) -> np.ndarray:
+    """What the score of a text depends on; a word that is missing counts as 0."""
+    worst = [[*nlargest(2, words), 0.0, 0.0][:2] for words in texts]
+    count = np.array([len(words) for words in texts], float)
+    return np.column_stack([np.ones(len(texts)), np.array(worst).reshape(-1, 2), np.log1p(count)])
+
+
 def support_vectors(features: np.ndarray, labels: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton's method."""
     signs = np.where(labels, 1.0, -1.0)
@@ -130,33 +141,36 @@ def train(texts: list[list[str]], toxic: np.ndarray, share: float) -> ToxicityMo
     bad = np.bincount(np.concatenate([m for m, t in zip(members, toxic) if t]), minlength=size)
     good = np.bincount(np.concatenate([m for m, t in zip(members, toxic) if not t]), minlength=size)
     typical = np.log((bad + 0.1) / (good + 0.5)) * np.minimum(bad, 10)
+    telling = np.flatnonzero((bad >= SEEN_OFTEN) & (
+        bad / toxic.sum() > TELLING_RATIO * (good + 0.5) / (~toxic).sum()))
     random = np.random.default_rng(1)
     marks = np.unique(np.concatenate([np.argsort(-typical)[:LANDMARKS // 2],
                                       random.integers(0, size, LANDMARKS // 2)]))
     word, number, weight = subsequences.of([vocabulary[i] for i in marks])
-    landmarks = np.zeros((len(marks), SYMBOLS**3))
+    landmarks = np.zeros((len(marks), SYMBOLS**3), np.float32)
     np.add.at(landmarks, (word, number), weight)
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-    sound = values > 1e-6 * values.max()
-    mapping = landmarks.T @ (vectors[:, sound] / np.sqrt(values[sound]))  # subsequence to feature
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
+    sound = values > 1e-5 * values.max()
+    mapping = landmarks.T @ (vectors[:, sound] / np.sqrt(values[sound])).astype(np.float32)  # subsequence to feature
 
     def mapped(words: np.ndarray) -> np.ndarray:
         out = np.ones((len(words), mapping.shape[1] + 1))
-        for start in range(0, len(words), 500):
-            part = words[start:start + 500]
+        for start in range(0, len(words), 250):
+            part = words[start:start + 250]
             word, number, weight = subsequences.of([vocabulary[i] for i in part])
             dense = np.zeros((len(part), SYMBOLS**3), np.float32)
             np.add.at(dense, (word, number), weight)
-            out[start:start + len(part), :-1] = dense @ mapping.astype(np.float32)
+            out[start:start + len(part), :-1] = dense @ mapping
         return out
 
     scores, negatives = typical, np.unique(random.integers(0, size, 3000))
-    model = ToxicityModel(np.zeros(SYMBOLS**3), 0.0, 1.0, 0.0)
+    model = ToxicityModel(np.zeros(SYMBOLS**3), np.zeros(4))
     for _ in range(ROUNDS):
         guilty = np.array([m[scores[m].argmax()] for m, t in zip(members, toxic) if t and len(m)])
         innocent = np.array([m[scores[m].argmax()] for m, t in zip(members, toxic) if not t and len(m)])
         negatives = np.unique(np.concatenate([negatives, innocent]))
-        guilty, times = np.unique(guilty, return_counts=True)
+        guilty, times = np.unique(np.concatenate([guilty, np.repeat(telling, bad[telling])]),
+                                  return_counts=True)
         guilty, times = guilty[good[guilty] <= bad[guilty]], times[good[guilty] <= bad[guilty]]
         clean = np.setdiff1d(negatives[good[negatives] > 0], guilty)
         features = mapped(np.concatenate([guilty, clean]))
@@ -165,11 +179,9 @@ def train(texts: list[list[str]], toxic: np.ndarray, share: float) -> ToxicityMo
         model.weights = mapping @ machine[:-1]
         scores = np.concatenate([model.of_words(subsequences, vocabulary[i:i + 20_000])
                                  for i in range(0, size, 20_000)])
-    worst = np.array([scores[m].max() if len(m) else 0.0 for m in members])
-    count = np.array([len(m) for m in members])
     cost = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-    model.offset, model.slope, model.by_length = logistic(
-        np.column_stack([np.ones(len(worst)), worst, np.log1p(count)]), toxic.astype(float), cost)
+    model.of_text = logistic(text_features([scores[m].tolist() for m in members]),
+                             toxic.astype(float), cost)
     return model
 
 
@@ -188,7 +200,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.slices(batches):
-            found = [sorted(set(text.lower().split()), key=lambda w: hash_of(w))[:WORDS_PER_TEXT]
+            found = [sorted(set(text.lower().split()), key=hash_of)[:WORDS_PER_TEXT]
                      for text in arrow.texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic"),
@@ -208,8 +220,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 
 def hash_of(word: str) -> int:
     """A number that looks random but is the same in every process."""
-    import zlib
-    return zlib.crc32(word.encode("utf-8", "surrogatepass"))
+    return crc32(word.encode("utf-8", "surrogatepass"))
 
 
 def scored(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -233,8 +244,7 @@ def scored(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
                 new = [word for word in set().union(*texts) if word not in known]
                 if new:
                     known.update(zip(new, model.of_words(subsequences, new).tolist()))
-                worst = [max(map(known.__getitem__, words), default=0.0) for words in texts]
-                values = model.score(np.array(worst), np.array([len(x) for x in texts]))
+                values = model.score([[known[word] for word in words] for words in texts])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values)],
                                              ["doc_id", "score"])
 
