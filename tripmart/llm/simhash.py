@@ -263,7 +263,10 @@ def representatives(documents: DataFrame) -> DataFrame:
     """
     own = near_duplicates(documents).groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
-    own = written(documents.sparkSession, own.filter("doc_id = component_id"), "representatives")
-    once, repeated = (own.filter(rows).select("doc_id") for rows in ("rows = 1", "rows > 1"))
-    return documents.join(once, "doc_id", "left_semi").unionByName(
-        documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    # most documents stay, so those that do not are the shorter list to join with
+    other = written(documents.sparkSession, own.filter("doc_id <> component_id or rows > 1")
+                    .select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")),
+                    "not-as-they-are")
+    repeated = documents.join(other.filter("stays").select("doc_id"), "doc_id", "left_semi")
+    return (documents.join(other.select("doc_id"), "doc_id", "left_anti")
+            .unionByName(repeated.dropDuplicates(["doc_id"])))
