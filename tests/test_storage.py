@@ -87,6 +87,25 @@ def test_ingest_new_months_skips_loaded_months(spark, raw):
     assert bronze_io.ingest_new_months(spark, raw, target) == []
 
 
+def test_a_load_that_fails_keeps_the_old_month(spark, raw):
+    target = new_run_dir(spark, "t-failed") + "/bronze"
+    bronze_io.load_month(spark, raw, target, "2023-01")
+    before = _rows(bronze_io.read_bronze(spark, target))
+    broken = raw.withColumn("VendorID", F.when(F.col("VendorID") == 2, F.raise_error(F.lit("broken")).cast("long"))
+                            .otherwise(F.col("VendorID")))
+    for month in ("2023-01", "2023-02"):
+        with pytest.raises(Exception, match="broken"):
+            bronze_io.load_month(spark, broken, target, month)
+    assert _rows(bronze_io.read_bronze(spark, target)) == before
+    # rows that a killed load has written, but not recorded, are no month
+    bronze_io.write_load(bronze_io.tag_partition(raw.where("file_month = '2023-02'")), target, "b0")
+    assert bronze_io.loaded_months(spark, target) == ["2023-01"]
+    assert [r.month for r in bronze_io.ingest_new_months(spark, raw, target)] == ["2023-02"]
+    reports = [(r.month, r.rows_replaced, r.rows_loaded, r.table_total)
+               for r in bronze_io.load_reports(spark, target)]
+    assert reports == [("2023-01", 0, 17, 17), ("2023-02", 0, 5, 22)]
+
+
 def test_month_text():
     assert check_month("2023-12") == "2023-12"
     for bad in ("2023-13", "23-01", "2023-1", None, "2023-01 "):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.cleaning import bronze_view, clean_trips
 from tripmart.schemas import BRONZE_COLUMNS
 from tripmart.session import new_run_dir
+from tripmart.sources import bronze as bronze_io
 from tripmart.streaming import jobs as streams
 from tripmart.streaming.sources import read_trip_stream
 from tests.conftest import data_dir
@@ -51,10 +52,16 @@ def test_bronze_ingest_survives_restart_and_replay(spark):
         shutil.copytree(p, f"{inbox}/{os.path.basename(p)}")
     stream = read_trip_stream(spark, f"{inbox}/*", files_per_trigger=1)
     streams.start_bronze_ingest(stream, f"{run}/bronze", f"{run}/ck").awaitTermination()
-    got = spark.read.parquet(f"{run}/bronze").select(*BRONZE_COLUMNS)
+    got = bronze_io.read_bronze(spark, f"{run}/bronze")
     raw = spark.read.parquet(f"{root}/yellow_trips.parquet")
     want = bronze_view(raw.select("file_month", *[c for c in raw.columns if c != "file_month"]))
     assert _sorted(got) == _sorted(want.select(*BRONZE_COLUMNS))
+    # a batch job reloads one month of the streamed table
+    few = raw.where("file_month = '2023-02' and VendorID = 1")
+    bronze_io.load_month(spark, few, f"{run}/bronze", "2023-02")
+    now = bronze_io.read_bronze(spark, f"{run}/bronze")
+    assert now.where("year_month = '2023-02'").count() == few.count()
+    assert now.where("year_month <> '2023-02'").count() == want.where("year_month <> '2023-02'").count()
 
 
 def test_vendor_totals_survive_restart(spark):

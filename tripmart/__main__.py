@@ -3,6 +3,9 @@
     python -m tripmart run-month  --tables DIR --warehouse DIR --month 2023-03 [--resume]
     python -m tripmart catch-up   --tables DIR --warehouse DIR [--months 2023-01 2023-02]
     python -m tripmart report NAME --tables DIR [--out PATH]
+    python -m tripmart gate       --warehouse DIR --month 2023-03
+    python -m tripmart loads      --warehouse DIR
+    python -m tripmart sql QUERY  --warehouse DIR
 
 On a cluster, submit it with ``spark-submit`` and set ``spark.checkpoint.dir``
 to shared storage.
@@ -34,6 +37,14 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("name")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out")
+    gate = sub.add_parser("gate", help="gate one loaded month; exits with 1 if it fails")
+    gate.add_argument("--warehouse", required=True)
+    gate.add_argument("--month", required=True)
+    loads = sub.add_parser("loads", help="rows replaced, rows loaded and the total of every load")
+    loads.add_argument("--warehouse", required=True)
+    sql = sub.add_parser("sql", help="query the silver and gold tables of a warehouse")
+    sql.add_argument("query")
+    sql.add_argument("--warehouse", required=True)
     return p
 
 
@@ -43,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     from tripmart.plans import jobs, monthly_job, reports
     from tripmart.plans.inputs import TripInputs
     from tripmart.plans.warehouse import Warehouse
-    from tripmart.sources.bronze import delivered_months
+    from tripmart.sources.bronze import delivered_months, load_reports
 
     if args.command == "run-month":
         inputs, wh = TripInputs(spark, args.tables), Warehouse(spark, args.warehouse)
@@ -55,6 +66,21 @@ def main(argv: list[str] | None = None) -> int:
         months = args.months or delivered_months(inputs.raw())
         print(json.dumps({"passing": monthly_job.catch_up(spark, inputs, wh, months)}))
         return 0
+    if args.command == "gate":
+        try:
+            monthly_job.gate(Warehouse(spark, args.warehouse), args.month)
+        except monthly_job.GateFailed as failure:
+            print(failure, file=sys.stderr)
+            return 1
+        return 0
+    if args.command == "loads":
+        for report in load_reports(spark, Warehouse(spark, args.warehouse).bronze_path):
+            print(json.dumps(report.__dict__))
+        return 0
+    if args.command == "sql":
+        monthly_job.publish(spark, args.warehouse)
+        spark.sql(args.query).show(50, truncate=False)
+        return 0
     job = getattr(reports, args.name, None) or getattr(jobs, args.name, None)
     if job is None or not callable(job):
         print(f"unknown report {args.name!r}", file=sys.stderr)

@@ -49,10 +49,11 @@ def month_index(ts) -> Column:
 
 
 def month_of_text(ym) -> Column:
-    """Months since year 0 of a ``YYYY-MM`` text (an error on malformed text)."""
+    """Months since year 0 of a ``YYYY-MM`` text (an error unless the month is 01 to 12)."""
     m = _col(ym)
-    return (F.substring(m, 1, 4).cast("long") * 12
-            + F.substring(m, 6, 2).cast("long") - 1)
+    month = F.substring(m, 6, 2).cast("long")
+    return (F.when(month.between(1, 12), F.substring(m, 1, 4).cast("long") * 12 + month - 1)
+            .when(m.isNotNull(), F.raise_error(F.concat(F.lit("not a month: "), m)).cast("long")))
 
 
 def in_month(ts, ym) -> Column:

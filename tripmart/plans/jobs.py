@@ -203,8 +203,8 @@ def refresh_gold_after_reload(spark: SparkSession, root: str) -> DataFrame:
     """Build everything, reload the re-delivered month, refresh gold incrementally."""
     inputs = TripInputs(spark, root)
     wh = _built(spark, root, "refresh")
-    changed = [r.month for r in reload_month(spark, wh, inputs.reissue())]
-    monthly_job.refresh_gold(wh, changed)
+    reload_month(spark, wh, inputs.reissue())
+    monthly_job.refresh_gold(wh)
     return wh.gold("fact_trips").select(*modelling.FACT_COLUMNS)
 
 

@@ -5,6 +5,7 @@ All paths live under one root on the cluster's shared storage.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -70,8 +71,22 @@ class Warehouse:
     def gold(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.gold_path(name))
 
-    def has_gold(self) -> bool:
-        return files.exists(self.spark, f"{self.gold_path('fact_trips')}/_SUCCESS")
+    def built_months(self) -> dict[str, list[str]] | None:
+        """The months that gold holds, each with the bronze loads it was built from.
+
+        None until a first build has finished: tables that an interrupted build
+        left behind do not count.
+        """
+        text = files.read_text(self.spark, f"{self.root}/gold/BUILT.json")
+        return json.loads(text) if text else None
+
+    def record_built(self, months: dict[str, list[str]]) -> None:
+        files.write_text(self.spark, f"{self.root}/gold/BUILT.json", json.dumps(months))
+
+    def bronze_loads(self) -> dict[str, list[str]]:
+        """Each bronze month with the loads that make it up now."""
+        return {month: sorted(loads) for month, loads in
+                bronze_io.current_loads(self.spark, self.bronze_path).items()}
 
     def gate_history(self) -> DataFrame | None:
         if not files.exists(self.spark, self.gate_history_path):

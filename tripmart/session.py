@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,10 +45,7 @@ def build_session(master: str | None = None, app_name: str = "tripmart",
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to a session created elsewhere."""
     for key, value in SESSION_SETTINGS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change after start-up
-            pass
+        spark.conf.set(key, value)
     return spark
 
 
@@ -81,9 +77,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared root for one run of a job."""
-    root = shared_root(spark)
-    path = f"{root}/tripmart/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A path under the shared root for one run of a job; the first write makes the folder."""
+    return f"{shared_root(spark)}/tripmart/{name}-{uuid.uuid4().hex[:12]}"

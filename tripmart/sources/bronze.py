@@ -1,17 +1,21 @@
 """The month-partitioned bronze table and other Parquet sinks.
 
-Bronze is a Parquet folder partitioned by ``year_month``.  A monthly load
-replaces exactly one partition directory (a static overwrite), so reruns add
-nothing, other months are untouched, an empty reload clears the month, and
-a job killed mid-write is repaired by running it again.
+Bronze is a Parquet folder partitioned by ``year_month`` and, below it, by the
+load that wrote the rows.  A load first writes its own folders and then one small
+record that names it and its months; readers see only recorded loads.  So a load
+that fails or is killed changes nothing, the month it was to replace stays as it
+was, and it is simply run again.  The records are also the load log: rows
+replaced, rows loaded and the table's total, without a scan.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,11 @@ from tripmart.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FILE_MONTH, PARTITIO
 from tripmart.sources import files
 from tripmart.sources.inputs import check_month, month_range, read_month_file
 
+#: Folder inside bronze with a record of every finished load; Spark skips such names.
+LOAD_LOG = "_loads"
+#: Partition below the month that keeps loads apart.
+LOAD = "load"
+
 
 class MissingMonth(ValueError):
     """A month was requested for which no file was delivered."""
@@ -34,24 +43,34 @@ class LoadReport:
     table_total: int
 
 
-def partition_path(target: str, month: str, col: str = PARTITION) -> str:
-    return f"{target.rstrip('/')}/{col}={month}"
+def load_records(spark: SparkSession, target: str) -> list[dict]:
+    """Every finished load in order: id, time, whether it adds rows, and its months."""
+    log = f"{target.rstrip('/')}/{LOAD_LOG}"
+    texts = [files.read_text(spark, f"{log}/{name}") for name in files.list_names(spark, log)
+             if name.endswith(".json")]
+    return sorted((json.loads(text) for text in texts if text), key=lambda r: (r["at"], r["id"]))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, path)
+def current_loads(spark: SparkSession, target: str) -> dict[str, dict[str, int]]:
+    """For each loaded month the loads that make it up, with their rows."""
+    months: dict[str, dict[str, int]] = {}
+    for record in load_records(spark, target):
+        for month, counts in record["months"].items():
+            if not record["adds"]:
+                months[month] = {}
+            months.setdefault(month, {})[record["id"]] = counts["loaded"]
+    return months
 
 
 def read_bronze(spark: SparkSession, target: str) -> DataFrame:
     """The whole bronze table (empty, with the bronze schema, if nothing was loaded)."""
-    if not _path_exists(spark, target):
-        return spark.createDataFrame([], BRONZE_SCHEMA)
-    try:
-        df = spark.read.option("basePath", target).schema(
-            BRONZE_SCHEMA).parquet(target)
-    except AnalysisException:
+    paths = [f"{target.rstrip('/')}/{PARTITION}={month}/{LOAD}={load}"
+             for month, loads in current_loads(spark, target).items()
+             for load, rows in loads.items() if rows]
+    if not paths:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    return df.select(*BRONZE_COLUMNS)
+    return (spark.read.option("basePath", target).schema(BRONZE_SCHEMA).parquet(*paths)
+            .select(*BRONZE_COLUMNS))
 
 
 def read_partition(spark: SparkSession, target: str, month: str) -> DataFrame:
@@ -60,10 +79,13 @@ def read_partition(spark: SparkSession, target: str, month: str) -> DataFrame:
 
 
 def loaded_months(spark: SparkSession, target: str) -> list[str]:
-    """Months present in bronze (partition values; a short list)."""
-    prefix = f"{PARTITION}="
-    return sorted(n.split("=", 1)[1] for n in files.list_names(spark, target)
-                  if n.startswith(prefix))
+    """Months with a finished load (a short list)."""
+    return sorted(current_loads(spark, target))
+
+
+def partition_rows(spark: SparkSession, target: str) -> dict[str, int]:
+    """Rows per bronze month, from the load log (no data is scanned)."""
+    return {month: sum(loads.values()) for month, loads in current_loads(spark, target).items()}
 
 
 def month_file(raw: DataFrame, month: str) -> DataFrame:
@@ -77,42 +99,37 @@ def delivered_months(raw: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def _write_partition(batch: DataFrame, target: str, month: str) -> None:
-    """Static overwrite of one partition directory with ``batch`` (bronze columns)."""
-    data_cols = [c for c in BRONZE_COLUMNS if c != PARTITION]
-    batch.select(*data_cols).write.mode("overwrite").parquet(partition_path(target, month))
-
+def write_load(batch: DataFrame, target: str, load: str) -> None:
+    """Write bronze rows to the load's own folders; a repeated attempt replaces the first."""
+    (batch.select(*BRONZE_COLUMNS, F.lit(load).alias(LOAD)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, LOAD).parquet(target))
 
-#: Folder inside bronze that records every load; Spark skips names starting with ``_``.
-LOAD_LOG = "_loads"
 
+def record_load(spark: SparkSession, target: str, load: str, counts: dict[str, int],
+                adds: bool = False) -> list[LoadReport]:
+    """Make a written load visible, all its months at once, and report it."""
+    rows = partition_rows(spark, target)
+    replaced = {month: 0 if adds else rows.get(month, 0) for month in counts}
+    for month, loaded in counts.items():
+        rows[month] = rows.get(month, 0) - replaced[month] + loaded
+    record = {"id": load, "at": datetime.now(timezone.utc).isoformat(timespec="microseconds"),
+              "adds": adds, "total": sum(rows.values()),
+              "months": {month: {"replaced": replaced[month], "loaded": loaded}
+                         for month, loaded in counts.items()}}
+    files.write_text(spark, f"{target.rstrip('/')}/{LOAD_LOG}/{load}.json", json.dumps(record))
+    return [LoadReport(month, replaced[month], loaded, record["total"])
+            for month, loaded in counts.items()]
 
-def _log_loads(spark: SparkSession, target: str, counts: dict[str, int]) -> None:
-    """Append ``(year_month, rows)`` of the partitions just written to the load log."""
-    from datetime import datetime, timezone
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    rows = [(m, int(n), now) for m, n in sorted(counts.items())]
-    (spark.createDataFrame(rows, "year_month string, rows bigint, loaded_at timestamp_ntz")
-     .coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{LOAD_LOG}"))
 
+def load_reports(spark: SparkSession, target: str) -> list[LoadReport]:
+    """The reports of all finished loads, in order."""
+    return [LoadReport(month, counts["replaced"], counts["loaded"], record["total"])
+            for record in load_records(spark, target)
+            for month, counts in record["months"].items()]
 
-def partition_rows(spark: SparkSession, target: str) -> dict[str, int]:
-    """Rows per bronze partition, from the load log (no data is scanned).
 
-    A partition the log does not know (written by other means) is counted
-    directly, that partition only.
-    """
-    present = loaded_months(spark, target)
-    known: dict[str, int] = {}
-    log = f"{target.rstrip('/')}/{LOAD_LOG}"
-    if files.exists(spark, log):
-        latest = spark.read.parquet(log).groupBy(PARTITION).agg(
-            F.max_by("rows", "loaded_at").alias("rows")).collect()
-        known = {r[0]: int(r[1]) for r in latest}
-    out = {}
-    for m in present:
-        out[m] = known[m] if m in known else read_partition(spark, target, m).count()
-    return out
+def new_load_id() -> str:
+    return f"b{uuid.uuid4().hex}"
 
 
 def replace_partition(spark: SparkSession, batch: DataFrame, target: str, month: str,
@@ -122,21 +139,16 @@ def replace_partition(spark: SparkSession, batch: DataFrame, target: str, month:
     ``batch`` holds raw records (any ``file_month``); they are tagged with
     ``month`` from the argument, not from the rows.  With ``require_rows`` an
     empty batch means the month's file is missing: an error, and bronze is
-    left unchanged.  Rows loaded are counted while writing (no second scan);
-    rows replaced and the table total come from the load log, so the report
-    never scans the table.
+    left unchanged.  Rows are counted while writing (no second scan).
     """
     check_month(month)
-    if require_rows and batch.limit(1).count() == 0:
-        raise MissingMonth(f"no delivered file for month {month}")
-    before = partition_rows(spark, target)
-    obs = Observation(f"load_{month.replace('-', '_')}")
+    load, seen = new_load_id(), Observation(f"load_{month.replace('-', '_')}")
     tagged = tag_partition(batch, month).select(*BRONZE_COLUMNS)
-    _write_partition(tagged.observe(obs, F.count(F.lit(1)).alias("rows")), target, month)
-    loaded = int(obs.get["rows"])
-    _log_loads(spark, target, {month: loaded})
-    after = dict(before, **{month: loaded})
-    return LoadReport(month, before.get(month, 0), loaded, sum(after.values()))
+    write_load(tagged.observe(seen, F.count(F.lit(1)).alias("rows")), target, load)
+    loaded = int(seen.get["rows"])
+    if require_rows and not loaded:
+        raise MissingMonth(f"no delivered file for month {month}")
+    return record_load(spark, target, load, {month: loaded})[0]
 
 
 def load_month(spark: SparkSession, raw: DataFrame, target: str, month: str) -> LoadReport:
@@ -145,26 +157,22 @@ def load_month(spark: SparkSession, raw: DataFrame, target: str, month: str) ->
 
 
 def load_months(spark: SparkSession, raw: DataFrame, target: str, wanted: list[str]
-                ) -> dict[str, int]:
+                ) -> list[LoadReport]:
     """Replace the partitions of ``wanted`` months with their delivered rows, in one write.
 
-    Dynamic partition overwrite replaces exactly the partitions present in the
-    batch, so this equals loading each month in turn.  Every month must have
-    rows (the caller checks delivery).  Rows per month are counted while
-    writing and returned.
+    The result equals loading each month in turn.  Every month must have rows
+    (the caller checks delivery).  Rows per month are counted while writing.
     """
+    if not wanted:
+        return []
     for m in wanted:
         check_month(m)
     batch = tag_partition(raw.where(F.col(FILE_MONTH).isin(*wanted))).select(*BRONZE_COLUMNS)
-    obs = Observation("load_months")
-    counted = batch.observe(obs, *[F.count_if(F.col(PARTITION) == m).alias(f"m{i}")
-                                   for i, m in enumerate(wanted)])
-    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(target))
-    got = obs.get
-    counts = {m: int(got[f"m{i}"]) for i, m in enumerate(wanted)}
-    _log_loads(spark, target, counts)
-    return counts
+    load, seen = new_load_id(), Observation("load_months")
+    write_load(batch.observe(seen, *[F.count_if(F.col(PARTITION) == m).alias(f"m{i}")
+                                     for i, m in enumerate(wanted)]), target, load)
+    got = seen.get
+    return record_load(spark, target, load, {m: int(got[f"m{i}"]) for i, m in enumerate(wanted)})
 
 
 def backfill(spark: SparkSession, raw: DataFrame, target: str, first: str, last: str,
@@ -173,28 +181,27 @@ def backfill(spark: SparkSession, raw: DataFrame, target: str, first: str, last:
 
     The result equals loading each month in turn: each month's partition is
     replaced, months outside the range are untouched.  All months must have a
-    file; otherwise nothing is written.  One write with dynamic partition
-    overwrite replaces exactly the partitions present in the batch.
-    Returns rows loaded per month.
+    file; otherwise nothing is written.  Returns rows loaded per month.
     """
     wanted = month_range(first, last)
     have = set(months if months is not None else delivered_months(raw))
     missing = [m for m in wanted if m not in have]
     if missing:
         raise MissingMonth(f"no delivered file for months {missing}")
-    counts = load_months(spark, raw, target, wanted)
-    return spark.createDataFrame(sorted(counts.items()), "year_month string, rows_loaded bigint")
+    reports = load_months(spark, raw, target, wanted)
+    return spark.createDataFrame([(r.month, r.rows_loaded) for r in reports],
+                                 "year_month string, rows_loaded bigint")
 
 
 def ingest_new_months(spark: SparkSession, raw: DataFrame, target: str) -> list[LoadReport]:
-    """Load only the delivered months that bronze does not hold yet.
+    """Load only the delivered months that bronze does not hold yet, in one write.
 
     Months already present are skipped even if their file changed; a second
-    run right after the first loads nothing.
+    run right after the first loads nothing.  A month whose load did not finish
+    is not present.
     """
     present = set(loaded_months(spark, target))
-    new = [m for m in delivered_months(raw) if m not in present]
-    return [load_month(spark, raw, target, m) for m in new]
+    return load_months(spark, raw, target, [m for m in delivered_months(raw) if m not in present])
 
 
 def replace_table(df: DataFrame, target: str, partition_by: str | None = None) -> None:

@@ -19,13 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def status(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """``(length, modification time)`` of a path, or None if it does not exist."""
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made."""
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    st = fs.getFileStatus(p)
-    return int(st.getLen()), int(st.getModificationTime())
+    fs.delete(p, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -3,8 +3,9 @@
 All jobs keep their progress in a checkpoint under the shared root, so a
 stopped job restarts after the last committed micro-batch:
 
-* ingest appends to the month-partitioned bronze folder through the file
-  sink, whose commit log makes every micro-batch land exactly once;
+* ingest adds every micro-batch to the month-partitioned bronze table as a load
+  named after the batch, so a replayed batch replaces its own rows and counts
+  once, and any month can be reloaded by a batch job;
 * aggregates keep their running state in the checkpoint's state store and,
   each micro-batch, replace a snapshot of the complete result under a folder
   named after the batch id, so a replayed batch rewrites the same snapshot.
@@ -16,6 +17,8 @@ valid trip however late it arrives, and their state is one row per group
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from tripmart.functions import exact_sum
 from tripmart.operators.cleaning import is_valid_trip, tag_partition
 from tripmart.schemas import BRONZE_COLUMNS, PARTITION
 from tripmart.session import new_run_dir
+from tripmart.sources import bronze as bronze_io
 from tripmart.sources import files
 from tripmart.streaming.sources import read_trip_stream, table_stream_path
 
@@ -36,12 +40,23 @@ def bronze_rows(stream: DataFrame) -> DataFrame:
 
 def start_bronze_ingest(stream: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True, trigger_seconds: int = 60):
-    """Append a raw-record stream to bronze, partitioned by month, exactly once."""
-    writer = (bronze_rows(stream).writeStream.format("parquet").partitionBy(PARTITION)
+    """Add a raw-record stream to bronze, partitioned by month, each record exactly once."""
+    name = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark, load = batch.sparkSession, f"s{name}-{batch_id:012d}"
+        if any(record["id"] == load for record in bronze_io.load_records(spark, target)):
+            return  # replayed after it was recorded
+        bronze_io.write_load(batch, target, load)
+        rows = (spark.read.parquet(target).where(F.col(bronze_io.LOAD) == load)
+                .groupBy(PARTITION).count().collect())
+        bronze_io.record_load(spark, target, load, {r[0]: r[1] for r in rows}, adds=True)
+
+    writer = (bronze_rows(stream).writeStream.foreachBatch(add)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{trigger_seconds} seconds"))
-    return writer.start(target)
+    return writer.start()
 
 
 def valid_trips(stream: DataFrame) -> DataFrame:
@@ -75,10 +90,19 @@ def month_quality(stream: DataFrame) -> DataFrame:
 
 def start_snapshots(aggregate: DataFrame, target: str, checkpoint: str,
                     available_now: bool = True, trigger_seconds: int = 60):
-    """Run a streaming aggregate, replacing a full result snapshot each micro-batch."""
+    """Run a streaming aggregate, replacing a full result snapshot each micro-batch.
+
+    The snapshot before the last goes, so that a reader of the last can finish.
+    """
+    made: list[str] = []
+
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
+        path = f"{target}/batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
         files.write_text(batch.sparkSession, f"{target}/LATEST", str(batch_id))
+        made.append(path)
+        if len(made) > 2:
+            files.delete(batch.sparkSession, made.pop(0))
 
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(write_snapshot)
               .option("checkpointLocation", checkpoint))
@@ -96,10 +120,9 @@ def latest_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- jobs on an input folder
 
-def _run_snapshot_job(spark: SparkSession, root: str, name: str, build, files_per_trigger=None
-                      ) -> DataFrame:
+def _run_snapshot_job(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     run = new_run_dir(spark, name)
-    stream = read_trip_stream(spark, table_stream_path(root, "yellow_trips"), files_per_trigger)
+    stream = read_trip_stream(spark, table_stream_path(root, "yellow_trips"))
     query = start_snapshots(build(stream), f"{run}/result", f"{run}/checkpoint")
     query.awaitTermination()
     return latest_snapshot(spark, f"{run}/result")
@@ -110,7 +133,7 @@ def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
     stream = read_trip_stream(spark, table_stream_path(root, "yellow_trips"))
     start_bronze_ingest(stream, f"{run}/bronze", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/bronze").select(*BRONZE_COLUMNS)
+    return bronze_io.read_bronze(spark, f"{run}/bronze")
 
 
 def stream_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
