@@ -115,3 +115,21 @@ def test_constraints_on_edge_rows(spark, silver):
            for r in res if r.status != "pass"}
     assert bad == {("fact_trips", "trip_key", "unique"): (1, "warn"),
                    ("fact_trips", "pickup_location_id", "relationships"): (1, "fail")}
+
+
+def test_a_key_without_its_dimension_row_shows(spark):
+    from tripmart.plans.reports import keys_without_dimension
+    fact = spark.createDataFrame([("2023-01", "a", "b"), ("2023-01", "a", "c"), ("2023-02", "b", "b")],
+                                 "year_month string, pickup_datetime_key string, dropoff_datetime_key string")
+    dim = spark.createDataFrame([("b",), ("c",)], "datetime_key string")
+    found = sorted(tuple(row) for row in keys_without_dimension(fact, dim).collect())
+    assert found == [("2023-01", 2, 2, 1), ("2023-02", 1, 0, 0)]
+
+
+def test_a_month_must_exist(spark):
+    import datetime
+    import pytest
+    from tripmart.functions.calendar import in_month
+    rows = spark.createDataFrame([(datetime.datetime(2024, 1, 5), "2023-13")], "t timestamp_ntz, m string")
+    with pytest.raises(Exception, match="not a month"):
+        rows.select(in_month("t", "m")).collect()

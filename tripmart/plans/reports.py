@@ -14,6 +14,7 @@ from tripmart.operators import modelling, profiling, reports
 from tripmart.operators.cleaning import is_valid_trip, rejection_counts as _rejections
 from tripmart.operators.modelling import fact_trips
 from tripmart.operators.quantiles import approx_percentiles
+from tripmart.plans import jobs
 from tripmart.plans.inputs import TripInputs
 from tripmart.session import new_run_dir
 from tripmart.sources.conform import schema_drift
@@ -252,10 +253,10 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and revenue per month from bronze through silver to the fact.
+    """Rows and revenue per month from bronze through silver to the stored fact.
 
-    One pass: the fact is a row-for-row projection of silver, so its count
-    is the valid-row count of the same scan.
+    Bronze and silver come from one pass over the records; the fact's rows are
+    counted in the table as it was written, so a lost row shows.
     """
     bronze = TripInputs(spark, root).bronze()
     valid = F.coalesce(is_valid_trip(), F.lit(False))
@@ -265,9 +266,11 @@ def month_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         exact_sum("total_amount", zero_if_empty=True).alias("bronze_revenue"),
         exact_sum(F.when(valid, F.col("total_amount")), zero_if_empty=True)
         .alias("silver_revenue"))
-    return out.select("year_month", "bronze_rows", "silver_rows",
-                      F.col("silver_rows").alias("fact_rows"), "bronze_revenue",
-                      "silver_revenue")
+    fact = jobs.build_fact_trips(spark, root).groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("fact_rows"))
+    return out.join(fact, "year_month", "left").select(
+        "year_month", "bronze_rows", "silver_rows",
+        F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"), "bronze_revenue", "silver_revenue")
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -358,25 +361,25 @@ def weekend_vs_weekday_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_key_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Per month, fact rows whose hashed datetime keys disagree with a ``dim_datetime`` lookup.
+    """Per month, datetime keys of the stored fact that the stored ``dim_datetime`` lacks.
 
     The fact hashes its timestamps in place instead of joining the dimension;
-    this job checks, on the whole table, that both give the same keys (all
-    mismatch counts 0).
+    this job checks on the written tables that every key leads to a row.
+    ``key_mismatches`` counts the uses of such keys by trips (expected 0).
     """
-    silver = TripInputs(spark, root).silver()
-    dim = modelling.dim_datetime(silver)
-    by_lookup = modelling.fact_trips_by_lookup(silver, dim)
-    hashed = fact_trips(silver)
-    counts_a = hashed.groupBy("year_month", "pickup_datetime_key", "dropoff_datetime_key").agg(
-        F.count(F.lit(1)).alias("a"))
-    counts_b = by_lookup.groupBy("year_month", "pickup_datetime_key", "dropoff_datetime_key"
-                                 ).agg(F.count(F.lit(1)).alias("b"))
-    both = counts_a.join(counts_b, ["year_month", "pickup_datetime_key", "dropoff_datetime_key"],
-                         "full_outer")
-    diff = F.abs(F.coalesce("a", F.lit(0)) - F.coalesce("b", F.lit(0)))
-    return both.groupBy("year_month").agg(
-        F.sum(F.coalesce("a", F.lit(0))).cast("long").alias("fact_rows"),
-        F.sum(diff).cast("long").alias("key_mismatches"),
-        F.count_if(F.col("b").isNull() | F.col("pickup_datetime_key").isNull()
-                   | F.col("dropoff_datetime_key").isNull()).alias("keys_without_dimension_row"))
+    return keys_without_dimension(jobs.build_fact_trips(spark, root),
+                                  jobs.build_dim_datetime(spark, root))
+
+
+def keys_without_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """The same for any fact and datetime dimension; only distinct keys are joined."""
+    uses = (fact.select("year_month", F.posexplode(F.array("pickup_datetime_key", "dropoff_datetime_key"))
+                        .alias("side", "datetime_key"))
+            .groupBy("year_month", "datetime_key")
+            .agg(F.count(F.lit(1)).alias("uses"), F.count_if(F.col("side") == 0).alias("pickups")))
+    known = dim.select("datetime_key", F.lit(True).alias("known"))
+    missing = F.col("known").isNull()
+    return uses.join(known, "datetime_key", "left").groupBy("year_month").agg(
+        F.sum("pickups").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("uses"))), F.lit(0)).alias("key_mismatches"),
+        F.count_if(missing).alias("keys_without_dimension_row"))
