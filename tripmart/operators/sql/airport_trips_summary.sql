@@ -1,15 +1,8 @@
 -- Trips to and from airport zones by zone and direction.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, r AS (
-    SELECT 'pickup' AS role, PULocationID AS location_id, fare_amount, trip_distance, airport_fee FROM valid
+WITH r AS (
+    SELECT 'pickup' AS role, PULocationID AS location_id, fare_amount, trip_distance, airport_fee FROM valid_trips
     UNION ALL
-    SELECT 'dropoff', DOLocationID, fare_amount, trip_distance, airport_fee FROM valid
+    SELECT 'dropoff', DOLocationID, fare_amount, trip_distance, airport_fee FROM valid_trips
 )
 SELECT role, location_id, count(*) AS trips, avg(fare_amount) AS avg_fare,
        avg(trip_distance) AS avg_distance, avg(airport_fee) AS avg_airport_fee

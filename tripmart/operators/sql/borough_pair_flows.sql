@@ -1,15 +1,8 @@
 -- Origin-destination matrix between pickup and dropoff boroughs.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT p.Borough AS pickup_borough, d.Borough AS dropoff_borough, count(*) AS trips,
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
        avg(trip_distance) AS avg_distance
-FROM valid v
+FROM valid_trips v
 LEFT JOIN zone_lookup p ON p.LocationID = v.PULocationID
 LEFT JOIN zone_lookup d ON d.LocationID = v.DOLocationID
 GROUP BY 1, 2

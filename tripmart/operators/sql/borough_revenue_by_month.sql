@@ -1,12 +1,5 @@
 -- Monthly trips and revenue by pickup borough.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT v.file_month AS year_month, z.Borough AS pickup_borough, count(*) AS trips,
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
-FROM valid v LEFT JOIN zone_lookup z ON z.LocationID = v.PULocationID
+FROM valid_trips v LEFT JOIN zone_lookup z ON z.LocationID = v.PULocationID
 GROUP BY 1, 2

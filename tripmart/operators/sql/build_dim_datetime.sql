@@ -1,12 +1,5 @@
 -- One row per distinct pickup or dropoff time of valid trips, with calendar parts.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, t AS (SELECT tpep_pickup_datetime AS full_datetime FROM valid UNION SELECT tpep_dropoff_datetime FROM valid)
+WITH t AS (SELECT tpep_pickup_datetime AS full_datetime FROM valid_trips UNION SELECT tpep_dropoff_datetime FROM valid_trips)
 SELECT md5(CAST(full_datetime AS VARCHAR)) AS datetime_key, full_datetime, CAST(full_datetime AS DATE) AS trip_date,
        year(full_datetime) AS year, month(full_datetime) AS month, day(full_datetime) AS day,
        hour(full_datetime) AS hour, dayofweek(full_datetime) AS day_of_week,

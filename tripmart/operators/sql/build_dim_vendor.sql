@@ -1,11 +1,4 @@
 -- Vendors seen in valid trips, named from the seed or Unknown.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, v AS (SELECT DISTINCT VendorID AS vendor_id FROM valid)
+WITH v AS (SELECT DISTINCT VendorID AS vendor_id FROM valid_trips)
 SELECT v.vendor_id, coalesce(s.vendor_name, 'Unknown') AS vendor_name
 FROM v LEFT JOIN vendor_seed s ON s.vendor_id = v.vendor_id

@@ -1,11 +1,4 @@
 -- One fact row per valid trip with hashed keys.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT md5(concat_ws('-',
          coalesce(CAST(VendorID AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
          coalesce(CAST(tpep_pickup_datetime AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
@@ -21,4 +14,4 @@ SELECT md5(concat_ws('-',
        CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
        fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
        congestion_surcharge, airport_fee
-FROM valid
+FROM valid_trips

@@ -1,13 +1,6 @@
 -- Card and cash trips per pickup hour and the cash share.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, count(*) AS trips,
        count(*) FILTER (WHERE payment_type = 1) AS card_trips,
        count(*) FILTER (WHERE payment_type = 2) AS cash_trips,
        count(*) FILTER (WHERE payment_type = 2) / count(*) AS cash_share
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1

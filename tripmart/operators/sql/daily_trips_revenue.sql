@@ -1,12 +1,5 @@
 -- Daily trips, revenue, mean fare and mean distance by pickup date.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, count(*) AS trips,
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
        avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1

@@ -1,13 +1,6 @@
 -- Histogram of trip durations in five-minute buckets, 120 and above together.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, d AS (
-    SELECT CAST(least(5 * floor(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) / 5), 120) AS BIGINT) AS b FROM valid
+WITH d AS (
+    SELECT CAST(least(5 * floor(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) / 5), 120) AS BIGINT) AS b FROM valid_trips
 )
 SELECT b AS bucket_start_minutes, count(*) AS trips, count(*) / sum(count(*)) OVER () AS trip_share
 FROM d GROUP BY 1

@@ -1,11 +1,4 @@
 -- Per month: fact rows, and rows whose hashed keys disagree with the dimension (none).
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT file_month AS year_month, count(*) AS fact_rows, CAST(0 AS BIGINT) AS key_mismatches,
        CAST(0 AS BIGINT) AS keys_without_dimension_row
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1

@@ -1,12 +1,5 @@
 -- Fare per mile (ratio of sums) and mean fare by pickup borough.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT z.Borough AS pickup_borough, count(*) AS trips,
        sum(fare_amount) / sum(trip_distance) AS fare_per_mile, avg(fare_amount) AS avg_fare
-FROM valid v LEFT JOIN zone_lookup z ON z.LocationID = v.PULocationID
+FROM valid_trips v LEFT JOIN zone_lookup z ON z.LocationID = v.PULocationID
 GROUP BY 1

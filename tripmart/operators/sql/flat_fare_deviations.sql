@@ -1,14 +1,8 @@
 -- Per month: flat-rate trips, their most common fare, and the trips and revenue that differ from it.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-), f AS (
+WITH f AS (
     SELECT file_month AS year_month, fare_amount, count(*) AS n,
            sum(CAST(total_amount AS DECIMAL(18,2))) AS rev
-    FROM valid WHERE RatecodeID = 2 GROUP BY 1, 2
+    FROM valid_trips WHERE RatecodeID = 2 GROUP BY 1, 2
 ), u AS (
     SELECT year_month, fare_amount AS usual_fare FROM (
         SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY n DESC, fare_amount) AS r FROM f)

@@ -1,10 +1,3 @@
 -- Valid pickups per zone id and hour of day.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT PULocationID AS pickup_location_id, CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, count(*) AS trips
-FROM valid GROUP BY 1, 2
+FROM valid_trips GROUP BY 1, 2

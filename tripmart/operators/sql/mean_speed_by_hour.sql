@@ -1,12 +1,5 @@
 -- Mean speed of moving trips per pickup hour.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, d AS (SELECT *, date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS dur FROM valid)
+WITH d AS (SELECT *, date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS dur FROM valid_trips)
 SELECT CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, count(*) AS trips,
        avg(trip_distance / (dur / 60.0)) AS avg_mph
 FROM d WHERE dur > 0 GROUP BY 1

@@ -1,15 +1,8 @@
 -- Monthly trips and revenue with percentage change against the previous month.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, g AS (
+WITH g AS (
     SELECT file_month AS year_month, count(*) AS trips,
            CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
-    FROM valid GROUP BY 1
+    FROM valid_trips GROUP BY 1
 ), l AS (
     SELECT *, lag(trips) OVER (ORDER BY year_month) AS pt, lag(revenue) OVER (ORDER BY year_month) AS pr FROM g
 )

@@ -1,14 +1,7 @@
 -- Zone ids used by valid trips that the zone lookup lacks, per role.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, r AS (
-    SELECT 'pickup' AS role, PULocationID AS location_id FROM valid
-    UNION ALL SELECT 'dropoff', DOLocationID FROM valid
+WITH r AS (
+    SELECT 'pickup' AS role, PULocationID AS location_id FROM valid_trips
+    UNION ALL SELECT 'dropoff', DOLocationID FROM valid_trips
 )
 SELECT role, location_id, count(*) AS trips
 FROM r

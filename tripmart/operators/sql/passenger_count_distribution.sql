@@ -1,11 +1,4 @@
 -- Trips, share and mean fare by recorded passenger count.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT passenger_count, count(*) AS trips, count(*) / sum(count(*)) OVER () AS trip_share,
        avg(fare_amount) AS avg_fare
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1

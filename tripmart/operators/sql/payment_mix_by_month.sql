@@ -1,12 +1,5 @@
 -- Monthly payment-method mix as counts and shares.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, g AS (SELECT file_month AS year_month, payment_type, count(*) AS trips FROM valid GROUP BY 1, 2)
+WITH g AS (SELECT file_month AS year_month, payment_type, count(*) AS trips FROM valid_trips GROUP BY 1, 2)
 SELECT g.year_month, g.payment_type, s.payment_type_name, g.trips,
        g.trips / sum(g.trips) OVER (PARTITION BY g.year_month) AS trip_share
 FROM g LEFT JOIN payment_seed s ON s.payment_type = g.payment_type

@@ -1,14 +1,7 @@
 -- The busiest pickup hour of each zone id (smallest hour on ties).
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, g AS (
+WITH g AS (
     SELECT PULocationID AS pickup_location_id, CAST(hour(tpep_pickup_datetime) AS BIGINT) AS h, count(*) AS c
-    FROM valid GROUP BY 1, 2
+    FROM valid_trips GROUP BY 1, 2
 ), r AS (
     SELECT *, row_number() OVER (PARTITION BY pickup_location_id ORDER BY c DESC, h) AS rn,
            sum(c) OVER (PARTITION BY pickup_location_id) AS total_trips

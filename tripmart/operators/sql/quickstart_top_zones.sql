@@ -3,12 +3,8 @@
 WITH stg_trips AS (
     SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
            PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, payment_type, fare_amount
-    FROM yellow_trips
+    FROM valid_trips
     WHERE file_month = (SELECT min(file_month) FROM yellow_trips)
-      AND tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
 ), dim_datetime AS (
     SELECT md5(CAST(t AS VARCHAR)) AS datetime_key FROM (
         SELECT pickup_datetime AS t FROM stg_trips UNION SELECT dropoff_datetime FROM stg_trips)

@@ -2,8 +2,7 @@
 WITH f AS (
     SELECT file_month AS year_month,
            NOT coalesce(tpep_dropoff_datetime > tpep_pickup_datetime, false) AS f1,
-           NOT coalesce(tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-                AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, false) AS f2,
+           NOT coalesce(strftime(tpep_pickup_datetime, '%Y-%m') = file_month, false) AS f2,
            NOT coalesce(fare_amount > 0, false) AS f3,
            NOT coalesce(trip_distance > 0 AND trip_distance < 100, false) AS f4
     FROM yellow_trips

@@ -23,13 +23,7 @@ SELECT year_month, mean_fare, median_fare, median_distance, distance_in_range_sh
        list_sort(list_filter(['mean_between', 'median_between', 'quantiles_between', 'values_between', 'values_not_null'],
                              lambda x, i: NOT [c1, c2, c3, c4, c5][i])) AS failed_checks
 FROM c
-), valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-), v AS (SELECT file_month AS year_month, count(*) AS n FROM valid GROUP BY 1),
+), v AS (SELECT file_month AS year_month, count(*) AS n FROM valid_trips GROUP BY 1),
 b AS (SELECT file_month AS year_month, count(*) AS bronze_rows FROM yellow_trips GROUP BY 1)
 SELECT b.year_month, b.bronze_rows, g.passed AS gate_passed,
        CASE WHEN g.passed THEN coalesce(v.n, 0) ELSE 0 END AS fact_rows

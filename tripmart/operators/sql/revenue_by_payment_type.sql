@@ -1,12 +1,5 @@
 -- Trips, revenue and mean tip per payment method.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT v.payment_type, s.payment_type_name, count(*) AS trips,
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue, avg(tip_amount) AS avg_tip
-FROM valid v LEFT JOIN payment_seed s ON s.payment_type = v.payment_type
+FROM valid_trips v LEFT JOIN payment_seed s ON s.payment_type = v.payment_type
 GROUP BY 1, 2

@@ -1,13 +1,6 @@
 -- Trips and revenue per non-NULL vendor, named from the vendor seed or Unknown.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT v.VendorID AS vendor_id, coalesce(s.vendor_name, 'Unknown') AS vendor_name, count(*) AS trips,
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
-FROM valid v LEFT JOIN vendor_seed s ON s.vendor_id = v.VendorID
+FROM valid_trips v LEFT JOIN vendor_seed s ON s.vendor_id = v.VendorID
 WHERE v.VendorID IS NOT NULL
 GROUP BY 1, 2

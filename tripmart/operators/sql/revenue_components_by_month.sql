@@ -1,11 +1,4 @@
 -- Monthly exact totals of each fare component.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT file_month AS year_month, count(*) AS trips,
        coalesce(CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS sum_fare_amount,
        coalesce(CAST(sum(CAST(extra AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS sum_extra,
@@ -16,4 +9,4 @@ SELECT file_month AS year_month, count(*) AS trips,
        coalesce(CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS sum_total_amount,
        coalesce(CAST(sum(CAST(congestion_surcharge AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS sum_congestion_surcharge,
        coalesce(CAST(sum(CAST(airport_fee AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS sum_airport_fee
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1

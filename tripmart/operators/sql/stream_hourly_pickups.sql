@@ -1,12 +1,5 @@
 -- Valid trips and revenue per one-hour pickup window.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start,
        date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
        count(*) AS trips, CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
-FROM valid GROUP BY 1, 2
+FROM valid_trips GROUP BY 1, 2

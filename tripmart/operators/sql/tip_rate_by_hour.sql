@@ -1,12 +1,5 @@
 -- Card trips per pickup hour and their mean tip percentage (mean of per-trip ratios).
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, count(*) AS trips,
        avg(100 * tip_amount / fare_amount) AS avg_tip_pct
-FROM valid WHERE payment_type = 1
+FROM valid_trips WHERE payment_type = 1
 GROUP BY 1

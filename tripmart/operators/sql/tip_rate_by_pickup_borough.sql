@@ -1,12 +1,5 @@
 -- Mean card tip percentage by pickup borough.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT z.Borough AS pickup_borough, count(*) AS trips, avg(100 * tip_amount / fare_amount) AS avg_tip_pct
-FROM valid v LEFT JOIN zone_lookup z ON z.LocationID = v.PULocationID
+FROM valid_trips v LEFT JOIN zone_lookup z ON z.LocationID = v.PULocationID
 WHERE v.payment_type = 1 AND v.tip_amount IS NOT NULL
 GROUP BY 1

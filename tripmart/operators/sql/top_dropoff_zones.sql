@@ -1,14 +1,7 @@
 -- Busiest dropoff zones by valid trips, named by borough and zone (k = 10).
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, g AS (
+WITH g AS (
     SELECT z.Borough AS borough, z.Zone AS zone, count(*) AS trips
-    FROM valid v JOIN zone_lookup z ON z.LocationID = v.DOLocationID
+    FROM valid_trips v JOIN zone_lookup z ON z.LocationID = v.DOLocationID
     GROUP BY 1, 2
 )
 SELECT CAST(row_number() OVER (ORDER BY trips DESC, borough ASC NULLS FIRST, zone ASC NULLS FIRST) AS BIGINT) AS rank,

@@ -1,15 +1,9 @@
 -- The ten busiest pickup-to-dropoff zone pairs, named by zone, with revenue and mean duration.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-), g AS (
+WITH g AS (
     SELECT p.Zone AS pickup_zone, d.Zone AS dropoff_zone, count(*) AS trips,
            CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue,
            avg(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime)) AS avg_duration_minutes
-    FROM valid v
+    FROM valid_trips v
     JOIN zone_lookup p ON p.LocationID = v.PULocationID
     JOIN zone_lookup d ON d.LocationID = v.DOLocationID
     GROUP BY 1, 2

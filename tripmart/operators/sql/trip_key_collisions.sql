@@ -1,19 +1,12 @@
 -- Trip keys held by two or more valid trips, with distinct source rows.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
-, k AS (
+WITH k AS (
     SELECT *, md5(concat_ws('-',
         coalesce(CAST(VendorID AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
         coalesce(CAST(tpep_pickup_datetime AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
         coalesce(CAST(tpep_dropoff_datetime AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
         coalesce(CAST(PULocationID AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
         coalesce(CAST(DOLocationID AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS trip_key
-    FROM valid
+    FROM valid_trips
 )
 SELECT trip_key, count(*) AS rows, count(DISTINCT k) AS distinct_rows
 FROM k GROUP BY trip_key HAVING count(*) >= 2

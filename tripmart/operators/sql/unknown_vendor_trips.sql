@@ -1,13 +1,6 @@
 -- Monthly trips and revenue of vendors missing from the vendor seed.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT file_month AS year_month, VendorID AS vendor_id, count(*) AS trips,
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue
-FROM valid v
+FROM valid_trips v
 WHERE NOT EXISTS (SELECT 1 FROM vendor_seed s WHERE s.vendor_id = v.VendorID)
 GROUP BY 1, 2

@@ -1,11 +1,4 @@
 -- Trips and mean fare by pickup weekday (Sunday 0) and hour.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT CAST(dayofweek(tpep_pickup_datetime) AS BIGINT) AS day_of_week,
        CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, count(*) AS trips, avg(fare_amount) AS avg_fare
-FROM valid GROUP BY 1, 2
+FROM valid_trips GROUP BY 1, 2

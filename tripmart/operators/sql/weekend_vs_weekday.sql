@@ -1,12 +1,5 @@
 -- Mean fare and duration of weekend against weekday trips.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT dayofweek(tpep_pickup_datetime) IN (0, 6) AS is_weekend, count(*) AS trips,
        avg(fare_amount) AS avg_fare,
        avg(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime)) AS avg_duration_minutes
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1

@@ -1,12 +1,5 @@
 -- Monthly trips whose duration is zero minutes, and their share.
-WITH valid AS (
-    SELECT * FROM yellow_trips
-    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
-      AND tpep_pickup_datetime >= strptime(file_month || '-01', '%Y-%m-%d')
-      AND tpep_pickup_datetime < strptime(file_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
-      AND fare_amount > 0 AND trip_distance > 0 AND trip_distance < 100
-)
 SELECT file_month AS year_month, count(*) AS trips,
        count(*) FILTER (WHERE date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) = 0) AS zero_minute_trips,
        count(*) FILTER (WHERE date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) = 0) / count(*) AS zero_minute_share
-FROM valid GROUP BY 1
+FROM valid_trips GROUP BY 1
