@@ -115,3 +115,11 @@ def rejection_counts(bronze: DataFrame, by: str = PARTITION) -> DataFrame:
         *[F.count_if(f).alias(names[n]) for n, f in failed.items()],
         F.count_if(any_failed).alias("rejected_rows"),
     ).withColumn("kept_rows", F.col("bronze_rows") - F.col("rejected_rows")))
+
+
+def rejected_trips(bronze: DataFrame) -> DataFrame:
+    """The bronze rows that cleaning drops, unchanged, with the sorted names of the rules they fail."""
+    failed = F.array_compact(F.array(*[
+        F.when(~F.coalesce(rule, F.lit(False)), F.lit(name))
+        for name, rule in sorted(cleaning_rules().items())]))
+    return bronze.withColumn("reasons", failed).where(F.size("reasons") > 0)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions import day_of_week_sun0, surrogate_key, timestamp_text
+from tripmart.functions import day_of_week_sun0, is_weekend, surrogate_key, timestamp_text
 from tripmart.schemas import DIM_DATETIME_COLUMNS, FACT_COLUMNS, MONEY_COLUMNS
 
 UNKNOWN = "Unknown"
@@ -147,3 +147,26 @@ def fact_trips_by_lookup(silver: DataFrame, dim_dt: DataFrame) -> DataFrame:
     out = (base.join(pick, base["pickup_datetime"] == pick["_p"], "left")
                .join(drop, base["dropoff_datetime"] == drop["_d"], "left"))
     return out.select(*FACT_COLUMNS)
+
+
+def dashboard_trips(silver: DataFrame, zones: DataFrame, vendor_seed: DataFrame,
+                    payment_seed: DataFrame) -> DataFrame:
+    """Every trip of the fact with its times and with names in place of codes.
+
+    Each lookup is first reduced to one row per code (the smallest name), so no trip is
+    repeated or lost.  Lookups are small, and Spark sends them to the trips.
+    """
+    named = silver.withColumn("trip_key", trip_key(silver))
+    for role in ("pickup", "dropoff"):
+        names = zones.groupBy(F.col("LocationID").alias(f"{role}_location_id")).agg(
+            F.min("Borough").alias(f"{role}_borough"), F.min("Zone").alias(f"{role}_zone"))
+        named = named.join(names, f"{role}_location_id", "left")
+    for seed, code, name in ((vendor_seed, "vendor_id", "vendor_name"),
+                             (payment_seed, "payment_type", "payment_type_name")):
+        named = named.join(seed.groupBy(code).agg(F.min(name).alias(name)), code, "left")
+    return named.select(
+        "trip_key", "year_month", "pickup_datetime", "dropoff_datetime",
+        is_weekend("pickup_datetime").alias("is_weekend"),
+        F.coalesce("vendor_name", F.lit(UNKNOWN)).alias("vendor_name"), "payment_type_name",
+        "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone", "passenger_count",
+        "trip_distance", "trip_duration_minutes", "pickup_hour", "fare_amount", "tip_amount", "total_amount")

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import modelling, profiling, quality, reports
+from tripmart.operators import changes, cleaning, modelling, profiling, quality, reports
 from tripmart.plans import monthly_job
 from tripmart.plans.inputs import TripInputs
 from tripmart.plans.warehouse import Warehouse
-from tripmart.schemas import PARTITION
+from tripmart.schemas import FILE_MONTH, PARTITION
 from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
 
@@ -136,6 +136,33 @@ def validate_all_months(spark: SparkSession, root: str) -> DataFrame:
     return quality.month_verdicts(recorded)
 
 
+def gate_history_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Gate every month, then each re-delivered month again, and show how the statistics move."""
+    inputs, wh = _fresh(spark, root, "gate-trend")
+    for month in _load_all_months(inputs, wh):
+        monthly_job.gate_step(wh, month)
+    redelivered = inputs.reissue()
+    for month in bronze_io.delivered_months(redelivered):
+        bronze_io.load_month(spark, redelivered, wh.bronze_path, month)
+        monthly_job.gate_step(wh, month)
+    return quality.gate_trend(wh.gate_history())
+
+
+def quarantine_rejected_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Write every record that cleaning drops, with its reasons, by month, and read it back."""
+    inputs, wh = _fresh(spark, root, "quarantine")
+    rejected = cleaning.rejected_trips(inputs.bronze())
+    bronze_io.replace_table(rejected, wh.quarantine_path, partition_by=PARTITION)
+    return spark.read.schema(rejected.schema).parquet(wh.quarantine_path).select(*rejected.columns)
+
+
+def reissue_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The trips that a corrected re-delivery withdraws, adds or changes, before it is loaded."""
+    inputs = TripInputs(spark, root)
+    months = bronze_io.delivered_months(inputs.reissue())
+    return changes.change_log(inputs.raw().where(F.col(FILE_MONTH).isin(*months)), inputs.reissue())
+
+
 # ---------------------------------------------------------------- star schema
 
 def build_silver_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -193,6 +220,21 @@ def build_fact_trips(spark: SparkSession, root: str) -> DataFrame:
     return wh.gold("fact_trips").select(*modelling.FACT_COLUMNS)
 
 
+def build_dashboard_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide trip table that dashboards read, by month, and read it back."""
+    inputs, wh = _fresh(spark, root, "dashboard")
+    trips = modelling.dashboard_trips(inputs.silver(), inputs.zones(), inputs.vendor_seed(),
+                                      inputs.payment_seed())
+    bronze_io.replace_table(trips, wh.gold_path("dashboard_trips"), partition_by=PARTITION)
+    return (spark.read.schema(trips.schema).parquet(wh.gold_path("dashboard_trips"))
+            .select(*trips.columns))
+
+
+def query_published_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse from every month, then list what a new session can query there."""
+    return monthly_job.published_tables(spark, _built(spark, root, "published").root)
+
+
 def test_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build silver and gold from every month and run the 28 constraint checks."""
     wh = _built(spark, root, "star-tests")

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import exact_sum
-from tripmart.operators import modelling, profiling, reports
+from tripmart.operators import demand, modelling, profiling, reports
 from tripmart.operators.cleaning import is_valid_trip, rejection_counts as _rejections
 from tripmart.operators.modelling import fact_trips
 from tripmart.operators.quantiles import approx_percentiles
 from tripmart.plans import jobs
 from tripmart.plans.inputs import TripInputs
 from tripmart.session import new_run_dir
+from tripmart.sources.bronze import delivered_months
 from tripmart.sources.conform import schema_drift
 
 
@@ -383,3 +384,15 @@ def keys_without_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.sum("pickups").alias("fact_rows"),
         F.coalesce(F.sum(F.when(missing, F.col("uses"))), F.lit(0)).alias("key_mismatches"),
         F.count_if(missing).alias("keys_without_dimension_row"))
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the most trips under way at the same moment, and when."""
+    return demand.peak_trips_under_way(TripInputs(spark, root).silver())
+
+
+def forecast_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Expected pickups per zone and hour of the latest month beside the actual ones."""
+    t = TripInputs(spark, root)
+    *history, latest = delivered_months(t.raw())
+    return demand.forecast_zone_demand(t.silver(), latest, history)

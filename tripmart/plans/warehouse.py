@@ -48,6 +48,10 @@ class Warehouse:
     def constraint_results_path(self) -> str:
         return f"{self.root}/quality/constraint_results"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quality/rejected_trips"
+
     def gold_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
