@@ -1,6 +1,7 @@
 """Command line: run the monthly job, catch up a warehouse, or run one report.
 
     python -m tripmart run-month  --tables DIR --warehouse DIR --month 2023-03 [--resume]
+    python -m tripmart run-month  --files DIR  --warehouse DIR --month 2023-03 [--resume]
     python -m tripmart catch-up   --tables DIR --warehouse DIR [--months 2023-01 2023-02]
     python -m tripmart report NAME --tables DIR [--out PATH]
     python -m tripmart gate       --warehouse DIR --month 2023-03
@@ -25,7 +26,9 @@ def _parser() -> argparse.ArgumentParser:
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = p.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run-month", help="load, gate, build, publish and test one month")
-    run.add_argument("--tables", required=True)
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder with the delivered tables")
+    source.add_argument("--files", help="folder with monthly trip files and CSV lookups")
     run.add_argument("--warehouse", required=True)
     run.add_argument("--month", required=True)
     run.add_argument("--resume", action="store_true")
@@ -52,12 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
     from tripmart.plans import jobs, monthly_job, reports
-    from tripmart.plans.inputs import TripInputs
+    from tripmart.plans.inputs import FileInputs, TripInputs
     from tripmart.plans.warehouse import Warehouse
     from tripmart.sources.bronze import delivered_months, load_reports
 
     if args.command == "run-month":
-        inputs, wh = TripInputs(spark, args.tables), Warehouse(spark, args.warehouse)
+        inputs = FileInputs(spark, args.files) if args.files else TripInputs(spark, args.tables)
+        wh = Warehouse(spark, args.warehouse)
         result = monthly_job.run_month(spark, inputs, wh, args.month, resume=args.resume)
         print(json.dumps(result.__dict__))
         return 0 if result.gate_passed and not result.constraint_failures else 1

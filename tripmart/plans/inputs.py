@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.cleaning import bronze_view, silver_from_raw
 from tripmart.session import configure
 from tripmart.sources import inputs as src
+from tripmart.sources.bronze import month_file
 
 
 @dataclass
@@ -23,6 +24,10 @@ class TripInputs:
     def raw(self) -> DataFrame:
         return src.read_trip_records(self.spark, self.root, "yellow_trips")
 
+    def month(self, month: str) -> DataFrame:
+        """The raw records delivered for one month."""
+        return month_file(self.raw(), month)
+
     def reissue(self) -> DataFrame:
         return src.read_trip_records(self.spark, self.root, "yellow_trips_reissue")
 
@@ -44,3 +49,30 @@ class TripInputs:
 
     def payment_seed(self) -> DataFrame:
         return src.read_payment_seed(self.spark, self.root)
+
+
+@dataclass
+class FileInputs:
+    """A folder of delivered files: trips as one Parquet file a month, lookups as CSV.
+
+    ``yellow_tripdata_<YYYY-MM>.parquet``, ``taxi_zone_lookup.csv``, ``vendor_lookup.csv``
+    and ``payment_type_lookup.csv``.  A missing file is an error.
+    """
+    spark: SparkSession
+    root: str
+
+    def __post_init__(self):
+        configure(self.spark)
+
+    def month(self, month: str) -> DataFrame:
+        """The raw records of one month's own file."""
+        return src.read_month_file(self.spark, f"{self.root}/yellow_tripdata_{month}.parquet", month)
+
+    def zones(self) -> DataFrame:
+        return src.read_zone_csv(self.spark, f"{self.root}/taxi_zone_lookup.csv")
+
+    def vendor_seed(self) -> DataFrame:
+        return src.read_seed_csv(self.spark, f"{self.root}/vendor_lookup.csv", "vendor")
+
+    def payment_seed(self) -> DataFrame:
+        return src.read_seed_csv(self.spark, f"{self.root}/payment_type_lookup.csv", "payment")

@@ -76,7 +76,8 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     Only empty fields become NULL; text such as ``NA`` or ``N/A`` stays text.
     A missing path raises Spark's ``AnalysisException``.
     """
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    return reader.option("escape", '"').option("multiLine", True).schema(schema).csv(path)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
