@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("yellow_trips", "yellow_trips_reissue", "zone_lookup", "vendor_seed", "payment_seed")
+TABLES = ("yellow_trips", "yellow_trips_reissue", "zone_lookup", "vendor_seed", "payment_seed",
+          "trip_feed")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,37 +1,11 @@
-"""Join helpers: size-checked broadcast, dimension joins, distinct values."""
-
-import contextlib
-import io
+"""Join helpers: dimension joins, distinct values."""
 
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import (
-    broadcast_if_small, distinct_values, join_dimension, profile_rows,
-)
+from tripmart.operators.joins import distinct_values, join_dimension, profile_rows
 from tripmart.operators.modelling import label_with_default, union_values
 
 
-def _plan(df):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_broadcast_only_below_the_bound(spark):
-    big = spark.range(0, 5000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = big.join(broadcast_if_small(small, max_rows=10), "k", "left_semi")
-        assert "BroadcastHashJoin" in _plan(joined)
-        joined = big.join(broadcast_if_small(small, max_rows=9), "k", "left_semi")
-        assert "BroadcastHashJoin" not in _plan(joined)
-        assert joined.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_dimension_join_and_defaults(spark):
     fact = spark.createDataFrame([(1, 10.0), (2, 5.0), (7, 1.0), (None, 2.0)],
                                  "vendor_id long, fare double")

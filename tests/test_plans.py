@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from tripmart.operators import modelling
+from tripmart.operators import modelling, quality
 from tripmart.plans import reports
 from tripmart.plans.inputs import TripInputs
 from tests.conftest import data_dir
@@ -33,6 +33,12 @@ def test_fact_is_a_narrow_projection(spark):
     assert "Exchange" not in text and "Join" not in text
 
 
+def test_month_keys_come_from_one_scan_and_one_shuffle(spark):
+    keys = quality.month_keys(modelling.keyed_trips(TripInputs(spark, data_dir("sf0.01")).silver()))
+    text = plan(keys, "simple")
+    assert text.count("FileScan") == 1 and text.count("Exchange") == 1
+
+
 def test_reports_read_only_needed_columns(spark):
     text = plan(reports.monthly_trend(spark, data_dir("sf0.01")))
     schema = [line for line in text.splitlines() if "ReadSchema" in line][0]

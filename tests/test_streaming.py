@@ -6,11 +6,12 @@ import shutil
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import bronze_view, clean_trips
-from tripmart.schemas import BRONZE_COLUMNS
+from tripmart.schemas import BRONZE_COLUMNS, TRIP_FEED_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
-from tripmart.streaming import jobs as streams
-from tripmart.streaming.sources import read_trip_stream
+from tripmart.streaming import closing_months, jobs as streams
+from tripmart.streaming.sources import read_feed_stream, read_trip_stream
+from tests import fixtures
 from tests.conftest import data_dir
 
 
@@ -106,3 +107,34 @@ def test_hourly_windows_and_month_metrics_survive_restart(spark):
     months = streams.latest_snapshot(spark, f"{quality}/out")
     raw_rows = spark.read.parquet(f"{root}/yellow_trips.parquet").count()
     assert months.agg(F.sum("rows")).first()[0] == raw_rows
+
+
+def test_months_close_once_and_late_records_do_not_count(spark):
+    def record(received, pickup, distance=1.0, fare=10.0):
+        day = fixtures.ts(f"{received} 06:00:00")
+        at = fixtures.ts(pickup and f"{pickup} 12:00:00")
+        return (day, 1, at, at, distance, 1, 2, 1, fare, fare)
+
+    # made-up deliveries; the third closes January, so the fourth comes too late for it
+    weeks = [
+        [record("2023-02-06", "2023-01-10"), record("2023-02-06", "2023-02-05", fare=None),
+         record("2023-02-06", None)],
+        [record("2023-02-13", "2023-01-31", distance=200.0, fare=30.0)],
+        [record("2023-02-20", "2023-02-10"), record("2023-02-20", "2023-01-20", distance=None)],
+        [record("2023-02-27", "2023-01-30"), record("2023-02-27", "2023-02-20")],
+        [record("2023-03-13", "2023-03-08"), record("2023-03-13", "2023-02-28", fare=20.0)],
+    ]
+    inbox, run = new_run_dir(spark, "t-feed"), new_run_dir(spark, "t-months")
+
+    def deliver(number, weeks):
+        rows = [row for week in weeks for row in week]
+        spark.createDataFrame(rows, TRIP_FEED_SCHEMA).coalesce(1).write.parquet(f"{inbox}/{number}")
+        closing_months.start_closing_months(
+            read_feed_stream(spark, f"{inbox}/*"), f"{run}/out", f"{run}/ck").awaitTermination()
+        return sorted(map(tuple, closing_months.closed_months(spark, f"{run}/out").collect()))
+
+    january = ("2023-01", 3, 0, 50 / 3, 0.5)
+    assert deliver(0, weeks[:1]) == []
+    _drop_last_commit(f"{run}/ck")  # the batch is replayed after it was recorded
+    assert deliver(1, weeks[1:4]) == [january]
+    assert deliver(2, weeks[4:]) == [january, ("2023-02", 4, 1, 40 / 3, 1.0)]

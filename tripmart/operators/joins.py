@@ -1,24 +1,10 @@
-"""Joins against dimensions and lookups, and the size check before a broadcast."""
+"""Joins against dimensions and lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Default largest number of rows shipped to every task as a broadcast side.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
-
-    The bound is checked with a ``limit`` count (it stops after ``max_rows + 1``
-    rows); above it the join stays a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str) -> DataFrame:
     """Inner join of a fact to a dimension; rows whose key has no parent drop out."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import day_of_week_sun0, is_weekend, surrogate_key, timestamp_text
-from tripmart.schemas import DIM_DATETIME_COLUMNS, FACT_COLUMNS, MONEY_COLUMNS
+from tripmart.schemas import DIM_DATETIME_COLUMNS, FACT_COLUMNS
 
 UNKNOWN = "Unknown"
 
@@ -47,23 +47,6 @@ def union_values(df: DataFrame, cols: list[str], name: str) -> DataFrame:
             .distinct())
 
 
-def month_timestamps(silver: DataFrame) -> DataFrame:
-    """Distinct ``(year_month, full_datetime)`` of silver's pickups and dropoffs.
-
-    Kept per month so the datetime dimension of any set of months is a
-    distinct over these small sets (at most a few million seconds per month)
-    instead of a scan of every trip.
-    """
-    return (silver.select("year_month", F.explode(F.array("pickup_datetime", "dropoff_datetime"))
-                          .alias("full_datetime"))
-            .where(F.col("full_datetime").isNotNull()).distinct())
-
-
-def month_vendors(silver: DataFrame) -> DataFrame:
-    """Distinct ``(year_month, vendor_id)`` of silver (NULL is one value)."""
-    return silver.select("year_month", "vendor_id").distinct()
-
-
 def dim_datetime(silver: DataFrame) -> DataFrame:
     """One row per distinct pickup or dropoff time of silver, with calendar parts."""
     return datetime_rows(
@@ -120,17 +103,17 @@ def dim_payment(payment_seed: DataFrame) -> DataFrame:
     return payment_seed.select(F.col("payment_type").cast("long"), "payment_type_name")
 
 
+def keyed_trips(silver: DataFrame) -> DataFrame:
+    """Silver with the hashed keys of the fact; no shuffle."""
+    return silver.withColumns({
+        "trip_key": trip_key(silver),
+        "pickup_datetime_key": datetime_key("pickup_datetime"),
+        "dropoff_datetime_key": datetime_key("dropoff_datetime")})
+
+
 def fact_trips(silver: DataFrame) -> DataFrame:
     """One row per silver trip with hashed keys; a narrow projection, no shuffle."""
-    return silver.select(
-        trip_key(silver).alias("trip_key"),
-        "year_month", "vendor_id",
-        datetime_key("pickup_datetime").alias("pickup_datetime_key"),
-        datetime_key("dropoff_datetime").alias("dropoff_datetime_key"),
-        "pickup_location_id", "dropoff_location_id", "payment_type",
-        "passenger_count", "trip_distance", "trip_duration_minutes", "pickup_hour",
-        *MONEY_COLUMNS,
-    ).select(*FACT_COLUMNS)
+    return keyed_trips(silver).select(*FACT_COLUMNS)
 
 
 def fact_trips_by_lookup(silver: DataFrame, dim_dt: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tripmart.functions import (
     day_of_week_sun0, exact_sum, is_weekend, share, surrogate_key, timestamp_text,
 )
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import BRONZE_COLUMNS, MONEY_COLUMNS
+from tripmart.session import stored
+
 
 def _whole():
     return Window.partitionBy()
@@ -430,9 +431,9 @@ def trip_key_collisions(valid_bronze: DataFrame) -> DataFrame:
         F.col("VendorID"), timestamp_text("tpep_pickup_datetime"),
         timestamp_text("tpep_dropoff_datetime"), F.col("PULocationID"), F.col("DOLocationID")))
     shared = keyed.groupBy("trip_key").agg(F.count(F.lit(1)).alias("rows")).where("rows >= 2")
-    # colliding keys are normally few: ship them to the scan instead of
-    # shuffling every trip, but only when their number is checked small
-    rows = keyed.join(broadcast_if_small(shared.select("trip_key")), "trip_key", "left_semi")
+    # once they are stored, Spark knows how many there are: normally few enough to
+    # send to the scan, so that the trips stay where they are
+    rows = keyed.join(stored(shared.select("trip_key"), "shared-trip-keys"), "trip_key", "left_semi")
     per_value = rows.groupBy("trip_key", *BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("trip_key").agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -69,6 +69,12 @@ DIM_DATETIME_COLUMNS = [
     "day_of_week", "is_weekend",
 ]
 
+#: Trip records as they are uploaded, with the time of their delivery.
+TRIP_FEED_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampNTZType(), True)] + [
+    f for f in RAW_TRIP_SCHEMA.fields if f.name in (
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+        "payment_type", "trip_distance", "fare_amount", "total_amount")])
+
 ZONE_SCHEMA = T.StructType([
     T.StructField("LocationID", LONG, True),
     T.StructField("Borough", STRING, True),

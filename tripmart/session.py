@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every tripmart job relies on.  Calendar logic is written so that it
 #: does not depend on the session time zone, but UTC keeps printed times and
@@ -79,3 +79,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared root for one run of a job; the first write makes the folder."""
     return f"{shared_root(spark)}/tripmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Spark then knows its size and plans joins with it by that, and a lost
+    executor does not send the work back to the start.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -28,7 +28,8 @@ from tripmart.schemas import BRONZE_COLUMNS, PARTITION
 from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
 from tripmart.sources import files
-from tripmart.streaming.sources import read_trip_stream, table_stream_path
+from tripmart.streaming.closing_months import closed_months, start_closing_months
+from tripmart.streaming.sources import read_feed_stream, read_trip_stream, table_stream_path
 
 
 # ---------------------------------------------------------------- building blocks
@@ -157,3 +158,11 @@ def stream_month_quality(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_fare_sum") / F.col("_fare_n")).alias("mean_fare"),
         F.when(F.col("_dist_n") > 0, F.col("_dist_in") / F.col("_dist_n"))
         .alias("distance_in_range_share"))
+
+
+def stream_month_quality_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Gate metrics per pickup month from the trip feed, of the months that have closed."""
+    run = new_run_dir(spark, "stream-closing-months")
+    stream = read_feed_stream(spark, table_stream_path(root, "trip_feed"))
+    start_closing_months(stream, f"{run}/months", f"{run}/checkpoint").awaitTermination()
+    return closed_months(spark, f"{run}/months")

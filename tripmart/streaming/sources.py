@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripmart.schemas import FILE_MONTH, RAW_TRIP_SCHEMA
+from tripmart.schemas import FILE_MONTH, RAW_TRIP_SCHEMA, TRIP_FEED_SCHEMA
 from tripmart.sources.conform import conform
 from tripmart.sources.inputs import table_path
 
@@ -41,6 +41,15 @@ def read_trip_stream(spark: SparkSession, path: str,
     return conform(stream, RAW_TRIP_SCHEMA, keep=[FILE_MONTH])
 
 
+def read_feed_stream(spark: SparkSession, path: str,
+                     files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Stream trip records with the time of their delivery from a folder or a single file."""
+    reader = spark.readStream.schema(TRIP_FEED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
 def table_stream_path(root: str, name: str) -> str:
     """Stream path of one delivered table of an input folder."""
     return single_file_pattern(table_path(root, name))
