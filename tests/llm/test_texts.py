@@ -147,6 +147,51 @@ def test_licence_scan(spark):
     assert [row["licences"] for row in found] == [["MIT"], ["CC-BY-NC-4.0"], [], [], ["Apache-2.0", "MIT"]]
 
 
+NOTICES = {  # as published, with their punctuation and line ends
+    "This project is licensed under the MIT License.": ["MIT"],
+    "The code is dual-licensed under either MIT or Apache-2.0, at your option.": ["MIT", "Apache-2.0"],
+    "It was never released under the MIT License.": [],
+    "SPDX-License-Identifier: LGPL-2.1+": ["LGPL-2.1-or-later"],
+    "You may use it under the terms of the BSD license.": ["LicenseRef-BSD"],
+    "# MIT License\n\nCopyright (c) 2020 Someone": ["MIT"],
+    "Dieser Text steht unter mit Moos bedeckten Steinen, nicht unter einer License.": [],
+    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the "
+    "MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+    " * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU "
+    "General Public License\n * as published by the Free Software Foundation; either version 2\n * of the "
+    "License, or (at your option) any later version.\n *\n * This program is distributed": ["GPL-2.0-or-later"],
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation; either version 2.1 of the License, "
+    "or (at your option) any later version.": ["LGPL-2.1-or-later"],
+    "it under the terms of the GNU Affero General Public License as published\nby the Free Software Foundation, "
+    "either version 3 of the License, or\n(at your option) any later version.": ["AGPL-3.0-or-later"],
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+    "to this work.": ["CC0-1.0"],
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+    "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+    "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, "
+    "and to alter it and redistribute it\nfreely, subject to the following restrictions:": ["Zlib"],
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.":
+        ["CC-BY-SA-4.0"],
+    "Neither the name of the Example Company nor the names of its contributors may be used": [],
+}
+
+
+@pytest.mark.parametrize("notice", NOTICES)
+def test_published_notices(notice):
+    assert licences.matched(licences.known_sentences(f"Some words.\n\n{notice}\n\nMore.")) == NOTICES[notice]
+
+
+def test_a_whole_gnu_licence_is_one_licence():
+    text = ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nlink it with a program under version 3 of the "
+            "GNU Affero General Public License.\n\nHow to Apply These Terms to Your New Programs\n\nmodify it "
+            "under the terms of the GNU General Public License, either version 3 of the License, or (at your "
+            "option) any later version.\n\n")
+    assert licences.matched(licences.known_sentences(text)) == ["GPL-3.0-only"]
+    assert licences.matched(licences.known_sentences(text + "Licensed under the MIT License.")) \
+        == ["GPL-3.0-only", "MIT"]
+
+
 def test_a_rule_needs_its_sentences_in_order():
     whole = ["bsd-grant", "bsd-source", "bsd-binary"]
     assert licences.matched(whole) == ["BSD-2-Clause"]
