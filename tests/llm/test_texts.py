@@ -251,6 +251,11 @@ PAGES = {
     "<table><tr><th>Name<th>No<tr><td>Long name<td>1</table>": "Name      | No\nLong name | 1",
     "<pre>a  b\n c</pre>x &amp; y": "a  b\n c\n\nx & y",
     "<div>a</div><div style='display: none'>b<div>c</div></div><div>d</div>": "a\nd",
+    "<a title='The hidden cost'>text</a> <i data-x=\"display:none\">more</i>": "text more",
+    "<article data-title='A hidden valley'>a</article><p HIDDEN=''>b<p style='color: red; Display:none'>c": "a",
+    "<p>so <math><mi>a</mi><mo>=</mo><mi>b</mi><annotation>a=b</annotation></math> holds</p>": "so a=b holds",
+    "<svg><title/><defs><text>a</text></defs><path d='M0'/><text>Up</text><text>Down</text></svg>": "Up Down",
+    "<p>Pick <select><optgroup><option>One<option>Two</select></p>": "Pick\nOne\nTwo",
     "no  tags\n at all": "no tags at all",
     "<b>open <i>and</b> crossed</i> <": "open and crossed <",
     "": "",

@@ -20,15 +20,24 @@ from tripmart.llm import batches as arrow
 
 TAG = re.compile(r"<(?:!--(?:.*?-->|.*)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)"
                  r"((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)|/[^>]*>?)", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]*)))?")
+#: Declarations of a style that hide an element.
+HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*"
+                    r"(?:!\s*important\s*)?(?=;|$)", re.I)
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(-?\d{1,9})", re.I)
+START = re.compile(r"\s*([+-]?\d{1,9})")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is no markup, and elements that show nothing.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object "
-             "audio video canvas svg math select".split())
+             "audio video canvas".split())
+#: Drawings and formulas, their parts that show nothing, and those whose text stands apart.
+DRAWN = {"svg", "math"}
+UNDRAWN = set("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml "
+              "mphantom".split())
+APART = {"text", "mtd"}
 #: Blocks that begin a line, and those of them with an empty line around.
 BLOCK = set("address article aside body center dd details dialog dir div dl dt fieldset figcaption "
             "figure footer form header hgroup html legend li main menu nav ol optgroup option "
@@ -39,11 +48,24 @@ LISTS = set("ul ol menu dir".split())
 ENDS = {"li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
         "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
+        "optgroup": ({"option", "optgroup"}, {"select"}),
         "body": ({"head"}, {"html"})}
 ENDS |= {part: ({"tr", "td", "th", "caption", "thead", "tbody", "tfoot"}, {"table"})
          for part in ("thead", "tbody", "tfoot")}
 #: Elements that keep an end tag or an implied end from reaching further out.
-WALLS = {"td", "th", "table", "caption"}
+WALLS = {"td", "th", "table", "caption", "foreignobject"}
+
+
+def attributes_of(text: str) -> dict[str, str]:
+    """A tag's attributes by name in lower case; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(HIDDEN.search(STYLE_COMMENT.sub("", attributes.get("style", ""))))
 
 
 class Box:
@@ -126,8 +148,9 @@ class Page:
         self.tables: list[list[list[list[str]]]] = []
         self.lists: list[int | None] = []           # the next number, or None for bullets
         self.kept = 0
+        self.drawn = 0                              # drawings and formulas that are open
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, tag: str) -> None:
         if name in ENDS:
             ended, within = ENDS[name]
             self.close(ended, within)
@@ -145,7 +168,10 @@ class Page:
                 box.end_line()
                 box.gap = True
             return
-        hides = name in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+        attributes = attributes_of(tag) if tag else {}
+        hides = name in UNSEEN or is_hidden(attributes) or self.drawn > 0 and (
+            name in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") == "hidden")
+        self.drawn += name in DRAWN
         self.open.append((name, hides))
         self.hidden += hides
         if self.hidden:
@@ -154,7 +180,7 @@ class Page:
             box.end_line()
             box.gap |= name in SPACED and not (name in LISTS and self.lists)
         if name in LISTS:
-            number = START.search(attributes) if name == "ol" else None
+            number = START.match(attributes.get("start", "")) if name == "ol" else None
             self.lists.append((int(number[1]) if number else 1) if name == "ol" else None)
             box.indent += "   "
         elif name == "li":
@@ -207,6 +233,7 @@ class Page:
 
     def end_last(self) -> None:
         name, hides = self.open.pop()
+        self.drawn -= name in DRAWN
         hidden, self.hidden = self.hidden, self.hidden - hides
         if hidden:
             return
@@ -229,6 +256,8 @@ class Page:
             box.indent = box.indent[:-3]
         elif name == "pre":
             self.kept -= 1
+        elif name in APART and self.drawn:
+            box.space = True
         elif name == "table" and self.tables:
             for line in aligned(self.tables.pop()):
                 box.add(line)
@@ -262,6 +291,9 @@ def visible_text(html: str) -> str:
             page.end(name)
             continue
         page.start(name, tag[3])
+        if page.drawn and tag[3].endswith("/") and name not in VOID:
+            page.end_last()  # only there does a slash end an element
+            continue
         if name in RAW:
             close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
             if name in ("textarea", "xmp"):
