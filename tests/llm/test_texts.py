@@ -121,6 +121,43 @@ def test_toxicity_learns_words_and_sees_through_gaps(spark):
               .orderBy("doc_id").collect()]
     assert scores[0] < 0.3 < min(scores[1:3]) and scores[3] == scores[4]
     assert all(0 <= score <= 1 for score in scores)
+    spaced = [" ".join([*calm[:20], *"grumpfkopf", *calm[20:], *"blixdorf"]),
+              " ".join([*calm[:20], "gru", "mpf", "kopf", *calm[20:], "blix", "dorf"])]
+    scores = [row["score"] for row in toxicity.scored(documents(spark, spaced), model).collect()]
+    assert min(scores) > 0.3
+
+
+def test_toxicity_lies_in_harmless_words_together():
+    random_, texts, toxic = random.Random(4), [], []
+    plain = ["".join(random_.choices("aeiourstln", k=random_.randint(3, 8))) for _ in range(200)]
+    for i in range(400):  # calm texts have the same words, but never side by side
+        words = random_.choices(plain, k=40)
+        words[10], words[11 if i % 4 == 0 else 30] = "gomp", "fackh"
+        texts.append(" ".join(words))
+        toxic.append(i % 4 == 0)
+    model = toxicity.train(texts[:300], np.array(toxic[:300]), 0.25)
+    scores = model.score(toxicity.Passages(toxicity.Subsequences(), texts[300:]))
+    assert np.mean((scores > 0.5) == np.array(toxic[300:])) > 0.9
+
+
+def test_toxicity_learns_from_every_word_of_a_long_text():
+    random_ = random.Random(6)
+    words = ["".join(random_.choices("aeiourstln", k=7)) for _ in range(9000)]
+    texts = [" ".join(random_.sample(words, 3000) + ["grumpfkopf"] * (i % 2)) for i in range(24)]
+    model = toxicity.train(texts, np.arange(24) % 2 == 1, 0.5)
+    scores = model.score(toxicity.Passages(toxicity.Subsequences(), texts))
+    assert scores[1::2].min() > scores[::2].max()
+
+
+def test_neighbouring_texts_do_not_change_scores():
+    random_ = random.Random(8)
+    weights = np.random.default_rng(2).normal(size=toxicity.SYMBOLS**3)
+    texts = ["", "a", "i d i o t", " - ", *(" ".join("".join(random_.choices("abcdé-", k=random_.randint(1, 9)))
+                                                    for _ in range(random_.randint(1, 30))) for _ in range(40)), "b c"]
+    subsequences = toxicity.Subsequences()
+    together = toxicity.Passages(subsequences, texts).features(weights)
+    alone = [toxicity.Passages(subsequences, [text]).features(weights)[0] for text in texts]
+    assert np.allclose(together, alone)
 
 
 def test_toxicity_without_one_class(spark):
