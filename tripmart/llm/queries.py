@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import (
-    blocks, bpe, html_text, language, licences, mixing, neighbours, repeats, simhash, topk, toxicity)
+    blocks, bpe, html_text, language, licences, mixing, neighbours, periodic, repeats, simhash, topk,
+    toxicity, word_windows)
 
 #: One in this many rows is kept out of training, by the id's checksum.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -96,3 +97,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extracted(table(spark, folder, "pages"))
+
+
+def earlier_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without word windows that an earlier one has."""
+    found = word_windows.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collapsed_runs(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the one of most periods, and digests.
+
+    runs_sha256 covers all runs, collapsed_sha256 the text that keeps one period of each.
+    """
+    found = periodic.collapsed(documents)
+    most = F.array_max(F.transform("runs", lambda run: F.struct(
+        (run["length"] / run["period"]).alias("periods"), (-run["start"]).alias("start"),
+        (-run["period"]).alias("period"), run["length"].alias("length"))))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return (found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"),
+        "most.length", (-F.col("most.period")).alias("period"),
+        F.floor(1000 * F.col("most.length") / -F.col("most.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
