@@ -20,6 +20,9 @@ from tripmart.llm import bpe, language, mixing, repeats, simhash
 from tripmart.llm.queries import held_out
 from tripmart.llm.storage import written
 
+#: Bytes of a passage that may not stand twice: fifty words, even if most are short.
+PASSAGE_BYTES = 240
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; a missing ``lang`` is filled in.
@@ -40,7 +43,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages that also stand elsewhere; ``n_chars`` follows the text."""
-    return repeats.cleaned(docs)
+    return repeats.cleaned(docs, PASSAGE_BYTES)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

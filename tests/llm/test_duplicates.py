@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tripmart.llm import repeats, simhash
 from tripmart.llm.components import connected_components
@@ -132,12 +133,28 @@ def test_repeated_passages(spark):
     assert [r["n_bytes"] for r in found] == [len((text or "").encode()) for text in texts]
 
 
+def test_anchors_with_many_surroundings_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_STRETCHES", 3)
+    test_repeated_passages(spark)
+
+
+def test_shorter_passages(spark):
+    texts = passages()
+    expected = [kept.decode(errors="ignore") for _, _, kept in
+                slow_repeats([(text or "").encode() for text in texts], 120)]
+    table = documents(spark, texts).withColumn("_of", F.lit("x"))
+    table = table.withColumn("_spans", F.lit(3)).withColumn("_", F.lit(None).cast("string"))
+    found = repeats.cleaned(table, 120)
+    assert found.schema == table.schema
+    assert [row["text"] or "" for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_long_texts_are_hashed_in_stretches(spark, monkeypatch):
     monkeypatch.setattr(repeats, "STRETCH", 1000)
     hashed = [row for text in passages() if text for row in [text * 4]]
     import pyarrow as pa
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(hashed))), "text": hashed})
-    for ids, begins, data, offsets in repeats.stretches(iter([batch])):
+    for ids, begins, data, offsets in repeats.stretches(iter([batch]), 400):
         text = hashed[ids[0]].encode()
         if len(ids) == 1:
             assert data.tobytes() == text[begins[0]:begins[0] + len(data)]
