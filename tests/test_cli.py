@@ -19,4 +19,8 @@ def test_report_and_monthly_run(spark, tmp_path, capsys):
     code = main(["run-month", "--tables", root, "--warehouse", wh, "--month", "2023-02"])
     result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert result["year_month"] == "2023-02" and result["bronze_rows"] > 0
+    assert bool(result["failed_checks"]) == (not result["gate_passed"] or bool(result["constraint_failures"]))
+    assert main(["checks", "--warehouse", wh]) == 0
+    shown = capsys.readouterr().out
+    assert "median_between" in shown and "relationships" in shown
     assert code == (0 if result["gate_passed"] and not result["constraint_failures"] else 1)

@@ -118,7 +118,7 @@ def test_constraints_on_edge_rows(spark, silver):
 
 
 def test_a_key_without_its_dimension_row_shows(spark):
-    from tripmart.plans.reports import keys_without_dimension
+    from tripmart.operators.quality import keys_without_dimension
     fact = spark.createDataFrame([("2023-01", "a", "b"), ("2023-01", "a", "c"), ("2023-02", "b", "b")],
                                  "year_month string, pickup_datetime_key string, dropoff_datetime_key string")
     dim = spark.createDataFrame([("b",), ("c",)], "datetime_key string")

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.plans import jobs
+from tripmart.plans.warehouse import Warehouse
 from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
 from tripmart.sources.conform import SchemaMismatch, conform, schema_drift
@@ -159,3 +161,18 @@ def test_missing_monthly_file_is_an_error(spark, tmp_path):
         read_month_file(spark, str(tmp_path / "yellow_tripdata_2023-09.parquet"), "2023-09")
     with pytest.raises(ValueError):
         read_month_file(spark, str(tmp_path / "x.parquet"), "2023-9")
+
+
+def test_a_folder_is_profiled_before_it_is_loaded(spark, raw):
+    folder, wh = new_run_dir(spark, "t-folder"), Warehouse(spark, new_run_dir(spark, "t-folder-wh"))
+    month = raw.where("file_month = '2023-01'").drop("file_month")
+    for name in ("yellow_tripdata_2023-01", "yellow_tripdata_2023-02", "old_yellow_tripdata_2023-03"):
+        month.write.parquet(f"{folder}/{name}.parquet")
+    first = {r.year_month: r for r in jobs.ingest_folder(spark, folder, wh).collect()}
+    assert set(first) == {"2023-01", "2023-02"} and first["2023-01"].loaded
+    assert first["2023-01"].row_count == first["2023-01"].bronze_rows == month.count()
+    assert first["2023-01"].file_columns == [f"{name} {kind}" for name, kind in month.dtypes]
+    month.limit(1).write.mode("overwrite").parquet(f"{folder}/yellow_tripdata_2023-02.parquet")
+    again = {r.year_month: r for r in jobs.ingest_folder(spark, folder, wh).collect()}
+    assert not again["2023-02"].loaded and again["2023-02"].row_count == 1
+    assert again["2023-02"].bronze_rows == month.count()  # a changed file does not replace its month

@@ -5,6 +5,8 @@
     python -m tripmart catch-up   --tables DIR --warehouse DIR [--months 2023-01 2023-02]
     python -m tripmart report NAME --tables DIR [--out PATH]
     python -m tripmart gate       --warehouse DIR --month 2023-03
+    python -m tripmart ingest     --files DIR  --warehouse DIR
+    python -m tripmart checks     --warehouse DIR
     python -m tripmart loads      --warehouse DIR
     python -m tripmart sql QUERY  --warehouse DIR
 
@@ -43,6 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     gate = sub.add_parser("gate", help="gate one loaded month; exits with 1 if it fails")
     gate.add_argument("--warehouse", required=True)
     gate.add_argument("--month", required=True)
+    ingest = sub.add_parser("ingest", help="profile a folder's monthly files and load the new months")
+    ingest.add_argument("--files", required=True)
+    ingest.add_argument("--warehouse", required=True)
+    checks = sub.add_parser("checks", help="every check of each month's latest run")
+    checks.add_argument("--warehouse", required=True)
     loads = sub.add_parser("loads", help="rows replaced, rows loaded and the total of every load")
     loads.add_argument("--warehouse", required=True)
     sql = sub.add_parser("sql", help="query the silver and gold tables of a warehouse")
@@ -77,12 +84,21 @@ def main(argv: list[str] | None = None) -> int:
             print(failure, file=sys.stderr)
             return 1
         return 0
+    if args.command == "ingest":
+        jobs.ingest_folder(spark, args.files, Warehouse(spark, args.warehouse)).show(500, truncate=False)
+        return 0
+    if args.command == "checks":
+        report = monthly_job.check_report(Warehouse(spark, args.warehouse))
+        report.orderBy("year_month", "stage", "table_name", "column_name", "check_name").show(
+            10_000, truncate=False)
+        return 0
     if args.command == "loads":
         for report in load_reports(spark, Warehouse(spark, args.warehouse).bronze_path):
             print(json.dumps(report.__dict__))
         return 0
     if args.command == "sql":
         monthly_job.publish(spark, args.warehouse)
+        monthly_job.publish_checks(spark, args.warehouse)
         spark.sql(args.query).show(50, truncate=False)
         return 0
     job = getattr(reports, args.name, None) or getattr(jobs, args.name, None)

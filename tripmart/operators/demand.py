@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.schemas import PARTITION
@@ -80,3 +80,39 @@ def forecast_zone_demand(silver: DataFrame, latest: str, history: list[str]) ->
             .select("location_id", start.alias("hour_start"),
                     F.coalesce("expected", F.lit(0.0)).alias("expected_pickups"),
                     F.coalesce("pickups", F.lit(0)).cast("long").alias("actual_pickups")))
+
+
+def empty_taxi_arrivals(trips: DataFrame) -> DataFrame:
+    """Per zone and day, the pickups for which no taxi was waiting in the zone.
+
+    A taxi waits where it ends a trip until it takes a pickup there; at equal times
+    dropoffs come first.  With S the dropoffs minus pickups so far, the taxis that had to
+    come empty so far are the depth of S's lowest point below zero.  Events of one
+    second are combined first, the lowest point is found within each zone and day, and
+    only the days of a zone are followed in order, so a busy zone is spread over its days.
+    """
+    def ends(role: str, dropoff: int) -> Column:
+        return F.struct(F.col(f"{role}_location_id").alias("location_id"),
+                        F.col(f"{role}_datetime").alias("at"), F.lit(dropoff).alias("dropoff"))
+
+    moments = (trips.select(F.inline(F.array(ends("pickup", 0), ends("dropoff", 1))))
+               .where("location_id IS NOT NULL AND at IS NOT NULL").groupBy("location_id", "at")
+               .agg(F.sum("dropoff").alias("dropoffs"), F.sum(1 - F.col("dropoff")).alias("pickups"))
+               .withColumn("service_date", F.to_date("at")))
+    within = Window.partitionBy("location_id", "service_date").orderBy("at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    change = F.col("dropoffs") - F.col("pickups")
+    days = (moments.withColumn("level", F.sum(change).over(within))
+            .groupBy("location_id", "service_date")
+            .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"),
+                 F.min("level").alias("lowest")))
+    so_far = Window.partitionBy("location_id").orderBy("service_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    level = F.sum(change).over(so_far)
+    days = days.withColumns({"level": level, "lowest": level - change + F.col("lowest")})
+    came = F.greatest(-F.min("lowest").over(so_far), F.lit(0))
+    days = days.withColumn("came", came)
+    before = F.coalesce(F.lag("came").over(Window.partitionBy("location_id").orderBy("service_date")), F.lit(0))
+    return days.select("location_id", "service_date", "pickups", "dropoffs",
+                       (F.col("came") - before).alias("empty_arrivals"),
+                       (F.col("level") + F.col("came")).alias("waiting_at_end"))

@@ -438,3 +438,27 @@ def trip_key_collisions(valid_bronze: DataFrame) -> DataFrame:
     return per_value.groupBy("trip_key").agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
 
+
+
+def dashboard_totals(trips: DataFrame) -> DataFrame:
+    """Totals of the dashboard's trips on twelve levels: by month, borough and zone, and vendor.
+
+    Trips are summed once, per finest combination; all levels come from those few
+    rows.  ``level`` names a level's columns, as NULL is also a value of its own.
+    """
+    finest = ["year_month", "pickup_borough", "pickup_zone", "vendor_name"]
+    parts = trips.groupBy(*finest).agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount", zero_if_empty=True).alias("revenue"),
+        F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("with_fare"),
+        F.sum("trip_duration_minutes").alias("minutes"), F.count("trip_duration_minutes").alias("timed"))
+    levels = [month + place + vendor for month in (["year_month"], [])
+              for place in (["pickup_borough", "pickup_zone"], ["pickup_borough"], [])
+              for vendor in (["vendor_name"], [])]
+    level = F.filter(F.array(*[F.when(F.grouping(name) == 0, F.lit(name)) for name in finest]),
+                     lambda name: name.isNotNull())
+    totals = parts.groupingSets(levels, *finest).agg(
+        level.alias("level"), F.sum("trips").alias("trips"),
+        exact_sum("revenue", zero_if_empty=True).alias("revenue"),
+        share(F.sum("fares"), F.sum("with_fare")).alias("mean_fare"),
+        share(F.sum("minutes"), F.sum("timed")).alias("mean_minutes"))
+    return totals.select("level", *finest, "trips", "revenue", "mean_fare", "mean_minutes")

@@ -7,16 +7,22 @@ returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import changes, cleaning, modelling, profiling, quality, reports
+from tripmart.operators import changes, cleaning, distributions, modelling, profiling, quality, reports
 from tripmart.plans import monthly_job
 from tripmart.plans.inputs import TripInputs
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import FILE_MONTH, PARTITION
-from tripmart.session import new_run_dir
+from tripmart.session import new_run_dir, stored
 from tripmart.sources import bronze as bronze_io
+from tripmart.sources.inputs import read_month_file
+
+log = logging.getLogger(__name__)
 
 
 def _fresh(spark: SparkSession, root: str, name: str) -> tuple[TripInputs, Warehouse]:
@@ -48,9 +54,10 @@ def load_month_bronze(spark: SparkSession, root: str, months: list[str] | None =
 
 
 def load_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the zone lookup table with the delivered zone list."""
+    """Replace the zone lookup table with the delivered zone list; log how many rows it has."""
     inputs, wh = _fresh(spark, root, "load-zones")
     bronze_io.replace_table(inputs.zones().coalesce(1), wh.zones_path)
+    log.info("zone lookup: %d rows loaded", wh.zones().count())
     return wh.zones()
 
 
@@ -86,6 +93,30 @@ def ingest_new_months(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "year_month string, rows_loaded bigint")
 
 
+def ingest_folder(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Profile every monthly trip file of a folder, then load the months that bronze lacks.
+
+    One row per file: whether this run loaded it, its columns, the month's rows in
+    bronze afterwards, and the profile of its rows.  Months in bronze stay as they are,
+    even if their file changed.
+    """
+    found = bronze_io.month_files(spark, folder)
+    rows, profiles = [], []
+    for month, path in sorted(found.items()):
+        columns = [f"{name} {kind}" for name, kind in spark.read.parquet(path).dtypes]
+        rows.append((month, columns))
+        profiles.append(read_month_file(spark, path, month))
+    if not found:
+        raise FileNotFoundError(f"no monthly trip files in {folder}")
+    profile = stored(profiling.profile_raw_month(reduce(DataFrame.unionByName, profiles)), "file-profiles")
+    loaded = {report.month for report in bronze_io.ingest_new_month_files(spark, folder, wh.bronze_path)}
+    in_bronze = bronze_io.partition_rows(spark, wh.bronze_path)
+    listed = spark.createDataFrame(
+        [(month, month in loaded, columns, in_bronze.get(month, 0)) for month, columns in rows],
+        "year_month string, loaded boolean, file_columns array<string>, bronze_rows bigint")
+    return listed.join(profile.withColumnRenamed(FILE_MONTH, PARTITION), PARTITION, "left")
+
+
 def reload_month(spark: SparkSession, wh: Warehouse, redelivered: DataFrame
                  ) -> list[bronze_io.LoadReport]:
     """Replace each month of a re-delivered file in bronze with its rows."""
@@ -156,6 +187,24 @@ def quarantine_rejected_trips(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(wh.quarantine_path).select(*rejected.columns)
 
 
+def quantiles_of_month_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary per month, then answer quantiles of every span of months from them."""
+    inputs, wh = _fresh(spark, root, "span-quantiles")
+    raw = inputs.raw()
+    for_months = distributions.value_summaries(raw, bronze_io.delivered_months(raw))
+    distributions.store_by_month(for_months, wh.value_summaries_path)
+    return distributions.span_quantiles(spark.read.parquet(wh.value_summaries_path))
+
+
+def shared_trips_between_files(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of every delivered file, then estimate what any two files share."""
+    inputs, wh = _fresh(spark, root, "shared-trips")
+    for source, trips in (("yellow_trips", inputs.raw()), ("yellow_trips_reissue", inputs.reissue())):
+        summaries = distributions.trip_sets(trips, source)
+        summaries.write.mode("append").parquet(wh.trip_sets_path)
+    return distributions.shared_trips(spark.read.parquet(wh.trip_sets_path))
+
+
 def reissue_change_log(spark: SparkSession, root: str) -> DataFrame:
     """The trips that a corrected re-delivery withdraws, adds or changes, before it is loaded."""
     inputs = TripInputs(spark, root)
@@ -230,6 +279,16 @@ def build_dashboard_trips(spark: SparkSession, root: str) -> DataFrame:
             .select(*trips.columns))
 
 
+def build_dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Write totals of the dashboard's trips on every level of detail, and read them back."""
+    inputs, wh = _fresh(spark, root, "dashboard-totals")
+    trips = modelling.dashboard_trips(inputs.silver(), inputs.zones(), inputs.vendor_seed(),
+                                      inputs.payment_seed())
+    totals = reports.dashboard_totals(trips)
+    bronze_io.replace_table(totals, wh.gold_path("dashboard_totals"))
+    return wh.gold("dashboard_totals").select(*totals.columns)
+
+
 def query_published_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse from every month, then list what a new session can query there."""
     return monthly_job.published_tables(spark, _built(spark, root, "published").root)
@@ -260,6 +319,14 @@ def run_month_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return monthly_job.month_status(wh)
 
 
+def monthly_check_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the monthly job for every delivered month, then list every check of each run."""
+    inputs, wh = _fresh(spark, root, "check-report")
+    for month in bronze_io.delivered_months(inputs.raw()):
+        monthly_job.run_month(spark, inputs, wh, month)
+    return monthly_job.check_report(wh)
+
+
 def resume_stopped_run(spark: SparkSession, root: str, month: str | None = None,
                        stopped_in: str = "build") -> DataFrame:
     """Complete earlier months, stop ``month``'s run inside a step, then resume it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import exact_sum
-from tripmart.operators import demand, modelling, profiling, reports
+from tripmart.operators import demand, distributions, modelling, profiling, quality, reports
 from tripmart.operators.cleaning import is_valid_trip, rejection_counts as _rejections
 from tripmart.operators.modelling import fact_trips
 from tripmart.operators.quantiles import approx_percentiles
@@ -368,22 +368,8 @@ def fact_key_consistency(spark: SparkSession, root: str) -> DataFrame:
     this job checks on the written tables that every key leads to a row.
     ``key_mismatches`` counts the uses of such keys by trips (expected 0).
     """
-    return keys_without_dimension(jobs.build_fact_trips(spark, root),
-                                  jobs.build_dim_datetime(spark, root))
-
-
-def keys_without_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """The same for any fact and datetime dimension; only distinct keys are joined."""
-    uses = (fact.select("year_month", F.posexplode(F.array("pickup_datetime_key", "dropoff_datetime_key"))
-                        .alias("side", "datetime_key"))
-            .groupBy("year_month", "datetime_key")
-            .agg(F.count(F.lit(1)).alias("uses"), F.count_if(F.col("side") == 0).alias("pickups")))
-    known = dim.select("datetime_key", F.lit(True).alias("known"))
-    missing = F.col("known").isNull()
-    return uses.join(known, "datetime_key", "left").groupBy("year_month").agg(
-        F.sum("pickups").alias("fact_rows"),
-        F.coalesce(F.sum(F.when(missing, F.col("uses"))), F.lit(0)).alias("key_mismatches"),
-        F.count_if(missing).alias("keys_without_dimension_row"))
+    return quality.keys_without_dimension(jobs.build_fact_trips(spark, root),
+                                          jobs.build_dim_datetime(spark, root))
 
 
 def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +382,20 @@ def forecast_zone_demand(spark: SparkSession, root: str) -> DataFrame:
     t = TripInputs(spark, root)
     *history, latest = delivered_months(t.raw())
     return demand.forecast_zone_demand(t.silver(), latest, history)
+
+
+def vendor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of hours without a record of a vendor."""
+    raw = TripInputs(spark, root).raw()
+    return profiling.vendor_outages(raw, delivered_months(raw))
+
+
+def month_distribution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's fares and distances drifted from every earlier month."""
+    raw = TripInputs(spark, root).raw()
+    return distributions.month_drift(raw, delivered_months(raw))
+
+
+def empty_taxi_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone and day, the pickups for which no taxi was waiting."""
+    return demand.empty_taxi_arrivals(TripInputs(spark, root).silver())

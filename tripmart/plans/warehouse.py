@@ -52,6 +52,14 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quality/rejected_trips"
 
+    @property
+    def value_summaries_path(self) -> str:
+        return f"{self.root}/quality/value_summaries"
+
+    @property
+    def trip_sets_path(self) -> str:
+        return f"{self.root}/quality/trip_sets"
+
     def gold_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 

@@ -213,7 +213,7 @@ def replace_table(df: DataFrame, target: str, partition_by: str | None = None) -
 
 
 #: Name of a delivered monthly trip file, e.g. ``yellow_tripdata_2023-01.parquet``.
-MONTH_FILE_PATTERN = r"yellow_tripdata_(\d{4}-\d{2})\.parquet$"
+MONTH_FILE_PATTERN = r"^yellow_tripdata_(\d{4}-\d{2})\.parquet$"
 
 
 def month_files(spark: SparkSession, raw_dir: str, pattern: str = MONTH_FILE_PATTERN
