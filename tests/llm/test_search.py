@@ -31,6 +31,23 @@ def test_top_k_with_few_rows_nulls_and_other_lengths(spark):
     assert topk.exact_top_k(table, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width, most", [(64, 0.5), (256, 0.98)])  # random vectors are the worst case
+def test_full_blocks_reach_the_recall_without_seeing_all_rows(width, most):
+    random = np.random.default_rng(6)
+    hits, verified = 0, []
+    units = random.standard_normal((neighbours.blocks.BLOCK_ROWS, width))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    index, asked = neighbours.SortedProjections(units), units[::40]
+    wanted = index.enough(asked, 6)
+    for query in asked:
+        found = index.candidates(query, wanted)
+        hits += len(set(np.argsort(-(units @ query))[:6]) & set(found.tolist()))
+        verified.append(len(found) / len(units))
+    assert hits / (6 * len(asked)) >= 0.9
+    assert np.mean(verified) < most
+    print(f"{width} dimensions: recall {hits / (6 * len(asked)):.3f}, verified {np.mean(verified):.3f}")
+
+
 @pytest.mark.parametrize("near", [0.0, 3.0])
 def test_neighbours_reach_the_recall_and_score_exactly(spark, near):
     random = np.random.default_rng(5)

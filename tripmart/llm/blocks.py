@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block.
 BLOCK_ROWS = 4096
-#: Groups that the blocks of rows are dealt into; query blocks go to each of them.
-SLOTS = 64
+#: Groups that the blocks of rows are dealt into at least, and blocks in a group at most on
+#: average; query blocks go to each group.
+SLOTS, BLOCKS_IN_SLOT = 64, 16
 
 PACKED = "width int, ids binary, cells binary"
 
@@ -52,7 +53,12 @@ def pack(vectors: DataFrame, dtype: str, rows: int = BLOCK_ROWS) -> DataFrame:
     return vectors.select("id", "vector").mapInArrow(packed, PACKED)
 
 
-def pairs(queries: DataFrame, candidates: DataFrame, slots: int = SLOTS) -> DataFrame:
+def slots(vectors: DataFrame) -> int:
+    """The number of groups for a table: it grows with the table, so that no group does."""
+    return max(SLOTS, vectors.count() // (BLOCK_ROWS * BLOCKS_IN_SLOT))
+
+
+def pairs(queries: DataFrame, candidates: DataFrame, slots: int) -> DataFrame:
     """Each packed block of queries beside each packed block of candidates of its width."""
     left = queries.select("width", F.col("ids").alias("query_ids"),
                           F.col("cells").alias("query_cells"),

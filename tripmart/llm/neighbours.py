@@ -6,7 +6,10 @@ projection on every line and widens all windows step by step (virtual
 rehashing: the wider bucket is a longer stretch of the same sorted array, no
 second table).  A vector that falls into the query's window on enough lines is
 verified with its exact cosine.  A query stops widening in a block once it has
-verified enough vectors there.
+verified enough vectors there.  How many are enough is measured: for a few of the
+queries the block's true neighbours are computed, and the number is set so that nearly
+all of them are found.  So recall holds for vectors of any length, and
+those without any structure cost more.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ LINES = 96
 #: Lines on which a vector must fall into the query's window to be verified.
 COLLISIONS = 65
 #: Half a window's width at first, in standard deviations of a projection, and its growth.
-HALF_WIDTH, GROWTH = 1.25, 1.15
-#: Vectors that a query verifies in a block before it stops: a share, and a number at least.
-VERIFIED_SHARE, LEAST_VERIFIED = 0.15, 256
+HALF_WIDTH, GROWTH = 1.2, 1.04
+#: Queries on which a block's stopping rule is measured, and the share of their neighbours in the
+#: block that must be found.
+PROBES, FOUND = 24, 0.95
 
 
 def lines(width: int, count: int = LINES) -> np.ndarray:
@@ -42,7 +46,7 @@ class SortedProjections:
     """
 
     def __init__(self, units: np.ndarray):
-        self.along = lines(units.shape[1])
+        self.units, self.along = units, lines(units.shape[1])
         projected = units @ self.along
         self.spread = float(projected.std()) or 1.0
         self.reach = float(np.abs(projected).max()) + 1.0
@@ -52,8 +56,8 @@ class SortedProjections:
         self.sorted = (np.sort(projected, axis=0) + self.lift).T.ravel()
         self.size = len(units)
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of the vectors that collide often enough with a unit query."""
+    def widened(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """Positions of the vectors that collide often enough with a unit query, step by step."""
         centre = np.clip(query @ self.along, -self.reach, self.reach)
         counts = np.zeros(self.size, np.int64)
         half = HALF_WIDTH * self.spread
@@ -67,13 +71,29 @@ class SortedProjections:
             new += [self.order[a:b] for a, b in zip(high.tolist(), right.tolist())]
             counts += np.bincount(np.concatenate(new), minlength=self.size)
             low, high = left, right
-            found = np.flatnonzero(counts >= COLLISIONS)
-            if len(found) >= min(wanted, self.size):
-                return found
+            yield np.flatnonzero(counts >= COLLISIONS)
             if within < half:  # the windows hold all that they can
-                return np.arange(self.size)
+                yield np.arange(self.size)
+                return
             half *= GROWTH
 
+    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
+        """The vectors that a unit query verifies: at least ``wanted``, or all."""
+        return next(found for found in self.widened(query) if len(found) >= min(wanted, self.size))
+
+    def enough(self, queries: np.ndarray, k: int) -> int:
+        """How many vectors to verify so that most of some unit queries' ``k`` nearest are found."""
+        needed = []
+        for query in queries[::-(-len(queries) // PROBES)]:
+            missing = np.argpartition(-(self.units @ query), min(k, self.size) - 1)[:k]
+            for found in self.widened(query):
+                late = np.isin(missing, found, assume_unique=True, invert=True)
+                needed += [len(found)] * int((~late).sum())
+                missing = missing[late]
+                if not len(missing):
+                    break
+        return int(np.quantile(needed, FOUND, method="higher"))
+
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` nearest rows found, by cosine: query_id, rank, id, score.
@@ -96,10 +116,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
                 units = rows / norms[:, None]
                 if row["ids"] != indexed:
                     indexed, index = row["ids"], SortedProjections(units)
-                wanted = k + 1 + max(LEAST_VERIFIED, int(VERIFIED_SHARE * len(ids)))
+                lengths = np.linalg.norm(asked, axis=1)
+                wanted = index.enough(asked / lengths[:, None], k + 1)  # a query may meet itself
                 found = []
-                for own, query in zip(query_ids, asked):
-                    length = np.linalg.norm(query)
+                for own, query, length in zip(query_ids, asked, lengths):
                     near = index.candidates(query / length, wanted)
                     near = near[ids[near] != own]
                     exact = rows[near] @ query / (norms[near] * length)
@@ -109,5 +129,6 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
                     [pa.array(np.concatenate(x)) for x in zip(*found)],
                     ["query_id", "id", "score"])
 
-    scored = blocks.pairs(blocks.pack(queries, "float64"), blocks.pack(candidates, "float64"))
+    scored = blocks.pairs(blocks.pack(queries, "float64"), blocks.pack(candidates, "float64"),
+                          blocks.slots(candidates))
     return blocks.best(scored.mapInArrow(search, "query_id long, id long, score double"), k)

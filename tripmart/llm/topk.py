@@ -73,5 +73,6 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
                         [pa.array(np.concatenate(x)) for x in zip(*found)],
                         ["query_id", "id", "score"])
 
-    scored = blocks.pairs(blocks.pack(queries, "int64"), blocks.pack(candidates, "int64"))
+    scored = blocks.pairs(blocks.pack(queries, "int64"), blocks.pack(candidates, "int64"),
+                          blocks.slots(candidates))
     return blocks.best(scored.mapInArrow(search, "query_id long, id long, score long"), k)
