@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -265,11 +266,13 @@ def test_mixture_meets_its_targets(spark):
         assert all(row["taken"] <= 3 * row["size"] for row in own)
     mixed = mixing.mixed_documents(table)
     assert mixed.columns == table.columns
-    taken = {}
-    for row in mixed.collect():
-        taken[row["doc_id"]] = taken.get(row["doc_id"], 0) + count(row["text"])
-    assert {i: n for i, n in taken.items() if n} == \
-        {row["doc_id"]: row["taken"] for row in rows if row["taken"]}
+    mixed = mixed.collect()
+    assert all(row["text"] == texts[row["doc_id"]] for row in mixed)  # whole texts
+    for source in total:
+        wanted = next(row["target"] for row in rows if row["source"] == source)
+        words = sum(count(row["text"]) for row in mixed if row["source"] == source)
+        assert abs(words - wanted) <= 29 / 2 + 1  # half of the longest text
+    assert max(Counter(row["doc_id"] for row in mixed).values()) <= 3
     assert sorted(mixing.mix(table).collect()) == sorted(rows)
 
 

@@ -136,38 +136,19 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         (F.col("epochs") * F.col("size") + once).cast("long").alias("taken"))
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to its ``count``-th word, white space kept as it is."""
-    pieces = F.split(text, "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])")
-    blank_start = F.coalesce(F.rlike(text, F.lit("^[\\x20\\x09-\\x0D]")), F.lit(False)).cast("int")
-    return F.array_join(F.slice(pieces, F.lit(1), (count + blank_start).cast("int")), "")
-
-
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     most: int = MOST_REPEATS) -> DataFrame:
-    """The mixture itself: documents as often as the mix takes them, columns unchanged.
+    """The mixture itself: documents as often as the mix takes them, all columns unchanged.
 
-    The document at a source's cut comes with its first words only, as many as
-    the budget still holds.  Needs doc_id, text and source; ``mix`` says what
-    happens to nulls and repeated rows.
+    Texts stay whole.  The document at a source's cut comes once more if at least half
+    of it fits the budget, so a source misses its target by half a document at most.
+    Needs doc_id, text and source; ``mix`` says what happens to nulls and repeated rows.
     """
-    names = documents.columns
     found = cuts(_sized(documents), weights, most)
-    rows = documents.select(F.struct(*names).alias("row"), F.col("source").cast("string").alias("source"),
+    rows = documents.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"),
                             random_key(F.col("doc_id")).alias("key"))
-    part = F.when(F.col("key") == F.col("cut_key"),
-                  F.expr("words * cut_words div cut_size")).otherwise(0)
-    placed = (_with_cut(rows, found)
-              .withColumn("words", F.when(F.col("key") == F.col("cut_key"),
-                                          word_count(F.col("row.text"))))
-              .withColumn("part", F.coalesce(part, F.lit(0)))
-              .withColumn("copies", (F.col("epochs") + (F.col("key") < F.col("cut_key")).cast("int")
-                                     + (F.col("part") > 0).cast("int")).cast("int"))
-              .filter("copies > 0")
-              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
-    text = F.when((F.col("part") > 0) & (F.col("copy") == F.col("copies")),
-                  first_words(F.col("row.text"), F.col("part"))).otherwise(F.col("row.text"))
-    columns = {name: F.col("row").getField(name) for name in names} | {"text": text}
-    if "n_chars" in names:
-        columns["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
-    return placed.select(*(column.alias(name) for name, column in columns.items()))
+    fits = (F.col("key") == F.col("cut_key")) & (2 * F.col("cut_words") >= F.col("cut_size"))
+    once_more = F.coalesce((F.col("key") < F.col("cut_key")) | fits, F.lit(False)).cast("int")
+    return (_with_cut(rows, found).withColumn("copies", (F.col("epochs") + once_more).cast("int"))
+            .filter("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
