@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.operators import modelling, quality
 from tripmart.plans import reports
@@ -39,6 +40,17 @@ def test_month_keys_come_from_one_scan_and_one_shuffle(spark):
     assert text.count("FileScan") == 1 and text.count("Exchange") == 1
 
 
+def test_month_keys_shuffle_little_more_than_the_trip_keys(spark):
+    silver = TripInputs(spark, data_dir("sf0.01")).silver().cache()
+    keys = quality.month_keys(modelling.keyed_trips(silver.unionByName(silver).coalesce(1)))
+    kinds = {r["kind"]: r["n"] for r in keys.groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    minutes = silver.selectExpr("year_month", "explode(array(pickup_datetime, dropoff_datetime)) AS t").selectExpr(
+        "year_month", "date_format(t, 'yyyy-MM-dd HH:mm') AS minute").distinct().count()
+    silver.unpersist()
+    assert kinds["times"] == minutes  # however many trips share a minute
+    assert kinds["fk"] < 5_000
+
+
 def test_reports_read_only_needed_columns(spark):
     text = plan(reports.monthly_trend(spark, data_dir("sf0.01")))
     schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
