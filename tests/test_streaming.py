@@ -9,7 +9,7 @@ from tripmart.operators.cleaning import bronze_view, clean_trips
 from tripmart.schemas import BRONZE_COLUMNS, TRIP_FEED_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
-from tripmart.streaming import closing_months, jobs as streams
+from tripmart.streaming import closing_months, jobs as streams, repeats
 from tripmart.streaming.sources import read_feed_stream, read_trip_stream
 from tests import fixtures
 from tests.conftest import data_dir
@@ -138,3 +138,31 @@ def test_months_close_once_and_late_records_do_not_count(spark):
     _drop_last_commit(f"{run}/ck")  # the batch is replayed after it was recorded
     assert deliver(1, weeks[1:4]) == [january]
     assert deliver(2, weeks[4:]) == [january, ("2023-02", 4, 1, 40 / 3, 1.0)]
+
+
+def test_records_sent_again_are_dropped_until_they_are_forgotten(spark):
+    def sent(day, fare, zone=1, pickup="2023-01-01 12:00:00"):
+        at = fixtures.ts(pickup)
+        return (fixtures.ts(f"{day} 06:00:00"), 1, at, at, 1.0, zone, 2, None, fare, fare)
+
+    # made-up deliveries: 63 days after 6 February is 10 April
+    batches = [
+        [sent("2023-02-06", 1.0), sent("2023-02-06", 1.0), sent("2023-02-06", 2.0), sent("2023-02-13", 1.0),
+         sent("2023-02-13", 3.0, pickup=None)],
+        [sent("2023-04-10", 1.0), sent("2023-04-10", 3.0, pickup=None), sent("2023-04-10", 1.0, zone=7)],
+        [sent("2023-04-17", 1.0), sent("2023-04-17", 3.0, pickup=None), sent("2023-04-24", 1.0),
+         sent("2023-07-03", 1.0)],
+    ]
+    inbox, run = new_run_dir(spark, "t-again"), new_run_dir(spark, "t-kept")
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, TRIP_FEED_SCHEMA).coalesce(1).write.parquet(f"{inbox}/{number}")
+        for _ in range(2):  # the second time the batch is replayed
+            repeats.start_without_repeats(
+                read_feed_stream(spark, f"{inbox}/*"), f"{run}/out", f"{run}/ck").awaitTermination()
+            _drop_last_commit(f"{run}/ck")
+        repeats.start_without_repeats(
+            read_feed_stream(spark, f"{inbox}/*"), f"{run}/out", f"{run}/ck").awaitTermination()
+    kept = repeats.kept_records(spark, f"{run}/out").collect()
+    assert sorted((f"{r.received_at:%m-%d}", r.fare_amount, r.PULocationID) for r in kept) == [
+        ("02-06", 1.0, 1), ("02-06", 2.0, 1), ("02-13", 3.0, 1), ("04-10", 1.0, 7),
+        ("04-17", 1.0, 1), ("07-03", 1.0, 1)]

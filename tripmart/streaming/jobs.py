@@ -29,6 +29,7 @@ from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
 from tripmart.sources import files
 from tripmart.streaming.closing_months import closed_months, start_closing_months
+from tripmart.streaming.repeats import kept_records, start_without_repeats
 from tripmart.streaming.sources import read_feed_stream, read_trip_stream, table_stream_path
 
 
@@ -166,3 +167,13 @@ def stream_month_quality_watermarked(spark: SparkSession, root: str) -> DataFram
     stream = read_feed_stream(spark, table_stream_path(root, "trip_feed"))
     start_closing_months(stream, f"{run}/months", f"{run}/checkpoint").awaitTermination()
     return closed_months(spark, f"{run}/months")
+
+
+def stream_deduplicated_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The trip feed, passed on as it arrives, without the records that are sent again."""
+    run = new_run_dir(spark, "stream-without-repeats")
+    stream = read_feed_stream(spark, table_stream_path(root, "trip_feed"))
+    start_without_repeats(stream, f"{run}/kept", f"{run}/checkpoint").awaitTermination()
+    return kept_records(spark, f"{run}/kept").select(
+        "received_at", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
+        "DOLocationID", "payment_type", "trip_distance", "fare_amount", "total_amount")
