@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -307,6 +308,37 @@ def test_page_text(html):
     assert html_text.visible_text(html) == PAGES[html]
 
 
+SPANS = """<table><tr><th rowspan=2>Zone<th colspan=2>Trips<tr><td>day<td>night
+<tr><td>Harbour<td>10<td>7<tr><td colspan=1000>all zones of the town together</table>"""
+
+
+def test_cells_across_columns_and_rows():
+    assert html_text.visible_text(SPANS).split("\n") == [
+        "Zone    | Trips",
+        "        | day | night",
+        "Harbour | 10  | 7",
+        "all zones of the town together"]
+
+
+@pytest.mark.parametrize("rules,seen", [
+    (".x {display: none}", "b c"), ("#i, em { visibility:hidden }", "a c"), ("b.x{display:none}", "a b c"),
+    ("i{display:none} .x.y{display:inline} .x{display:none}", "a b c"), ("div .x{display:none}", "a b c"),
+    ("@media print { .x{display:none} .y{color:red} } .z{display:none}", "a b"),
+    ("/* .x{display:none} */ @import 'a'; .z{display:none}", "a b"), ("}{", "a b c")])
+def test_style_rules_hide_text(rules, seen):
+    page = f"<style>{rules}</style><i class='y x'>a</i> <i id=i>b</i> <b class=z>c</b>"
+    if rules.startswith("i{"):
+        page = page.replace("<i id=i>", "<u>").replace("b</i>", "b</u>")
+    assert html_text.visible_text(page) == seen
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b>", "<p><table><td><div>", "<li>", "<ul>", "</p>", "<td rowspan=9>"])
+def test_many_unclosed_tags_take_linear_time(tag):
+    started = time.process_time()
+    assert isinstance(html_text.visible_text(tag * (100_000 // tag.count("<"))), str)
+    assert time.process_time() - started < 20
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<table>", "<td>", "</tr>", "</table>", "<li>", "<ol>", "</ol>",
                                  "<pre>", "</pre>", "<div hidden>", "</div>", "x", " y ", "<", "<a b='>", "&lt;"])))

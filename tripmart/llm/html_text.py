@@ -1,14 +1,19 @@
-"""The visible text of web pages, laid out as a browser without styles would.
+"""The visible text of web pages, laid out as a browser with plain styles would.
 
 A page is read tag by tag.  Tags that HTML lets authors leave out are implied,
 hidden parts are skipped, and the rest is laid out in boxes: blocks begin on a
 new line, paragraphs stand apart, list items get their mark and indent, and the
-cells of a table are aligned in columns.
+cells of a table are aligned in columns, across several where they say so.
+
+Of a page's own style rules those count that show or hide elements by name, class
+and id, from where they stand on.  Rules for special media are passed over.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,6 +30,9 @@ ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>
 HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*"
                     r"(?:!\s*important\s*)?(?=;|$)", re.I)
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+#: What a style says on showing an element, and the selectors that name no other element.
+SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
+SELECTOR = re.compile(r"(\*|[a-zA-Z][\w-]*)?((?:[.#][\w-]+)*)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 START = re.compile(r"\s*([+-]?\d{1,9})")
 
@@ -54,6 +62,8 @@ ENDS |= {part: ({"tr", "td", "th", "caption", "thead", "tbody", "tfoot"}, {"tabl
          for part in ("thead", "tbody", "tfoot")}
 #: Elements that keep an end tag or an implied end from reaching further out.
 WALLS = {"td", "th", "table", "caption", "foreignobject"}
+#: End tags that reach further.
+REACHING = {"table", "tr", "tbody", "thead", "tfoot", "body", "html"}
 
 
 def attributes_of(text: str) -> dict[str, str]:
@@ -68,6 +78,53 @@ def is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(HIDDEN.search(STYLE_COMMENT.sub("", attributes.get("style", ""))))
 
 
+def shown_by(style: str) -> dict[str, bool]:
+    """For display and visibility, if set, whether the style hides the element."""
+    return {name.lower(): value.lower() in ("none", "hidden", "collapse")
+            for name, value in SHOWING.findall(STYLE_COMMENT.sub("", style))}
+
+
+class StyleRules:
+    """The rules of a page that show or hide elements."""
+
+    def __init__(self):
+        self.rules = defaultdict(list)  # by one of the names that an element must have
+        self.count = 0
+
+    def read(self, sheet: str) -> None:
+        nested = False
+        for rule in STYLE_COMMENT.sub("", sheet).replace("<!--", "").replace("-->", "").split("}"):
+            if nested and not rule.strip():
+                nested = False
+                continue
+            selectors, _, style = rule.partition("{")
+            nested |= "{" in style
+            shown = {} if nested else shown_by(style)
+            for selector in selectors.rpartition(";")[2].split(",") if shown else ():
+                self.add(selector.strip(), shown)
+
+    def add(self, selector: str, shown: dict[str, bool]) -> None:
+        match = SELECTOR.fullmatch(selector)
+        names = re.findall(r"[.#][\w-]+", match[2]) if match else []
+        if match and match[1] and match[1] != "*":
+            names.append(match[1].lower())
+        if names:
+            self.count += 1
+            rank = (selector.count("#"), selector.count("."), names[-1][0] not in ".#", self.count)
+            self.rules[names[0]].append((rank, set(names), shown))
+
+    def hide(self, name: str, attributes: dict[str, str]) -> bool:
+        """True if the most special rules hide the element and its own style says nothing else."""
+        if not self.rules:
+            return False
+        own = {name, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())}
+        found = [rule for key in own if key in self.rules for rule in self.rules[key] if rule[1] <= own]
+        shown: dict[str, bool] = {}
+        for _, _, by_rule in sorted(found, key=lambda rule: rule[0]):
+            shown |= by_rule
+        return any((shown | shown_by(attributes.get("style", ""))).values())
+
+
 class Box:
     """Lines of text that are laid out together: a page or a table cell."""
 
@@ -77,6 +134,7 @@ class Box:
         self.gap = False      # an empty line is due before the next text
         self.space = False    # a space is due before the next word
         self.indent, self.mark = "", ""
+        self.across, self.down = 1, 1   # the columns and rows that a cell takes up
 
     def text(self, text: str, kept: bool) -> None:
         if kept:
@@ -120,22 +178,56 @@ class Box:
         return self.lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
+def span(text: str | None, most: int) -> int:
+    """The columns or rows of a cell; 0 stands for all that follow."""
+    number = START.match(text or "")
+    return min(int(number[1]), most) if number and int(number[1]) >= 0 else 1
+
+
+def placed(rows: list[list[Box]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells with their first column and the one after their last.
+
+    A cell stands behind those before it and beside those that reach down from
+    earlier rows.  Columns in which no cell begins are left out.
+    """
+    free_from: dict[int, int] = {}
+    grid = []
+    for y, row in enumerate(rows):
+        x, cells = 0, []
+        for cell in row:
+            while free_from.get(x, 0) > y:
+                x += 1
+            end = x + max(cell.across, 1)
+            cells.append((x, end, cell.lines))
+            if cell.down != 1:
+                free_from.update(dict.fromkeys(range(x, end), y + cell.down if cell.down else len(rows)))
+            x = end
+        grid.append(cells)
+    begun = sorted({x for cells in grid for x, _, _ in cells})
+    return [[(bisect_left(begun, x), bisect_left(begun, end), lines) for x, end, lines in cells]
+            for cells in grid]
+
+
+def aligned(rows: list[list[Box]]) -> list[str]:
     """A table's rows of cells as lines, with each column as wide as its widest cell."""
-    rows = [row for row in rows if any(row)]
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            width = max(map(len, cell), default=0)
-            if i == len(widths):
-                widths.append(width)
-            widths[i] = max(widths[i], width)
-    lines = []
-    for row in rows:
-        for k in range(max(map(len, row))):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append(" | ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip(" "))
-    return lines
+    grid = [cells for cells in placed(rows) if any(lines for _, _, lines in cells)]
+    widths = [0] * max((cells[-1][1] for cells in grid), default=0)
+
+    def room(x: int, end: int) -> int:
+        return sum(widths[x:end]) + 3 * (end - x - 1)
+
+    for x, end, lines in sorted((cell for cells in grid for cell in cells), key=lambda c: c[1] - c[0]):
+        widths[end - 1] += max(max(map(len, lines), default=0) - room(x, end), 0)
+    found = []
+    for cells in grid:
+        for k in range(max(len(lines) for _, _, lines in cells)):
+            parts, at = [], 0
+            for x, end, lines in cells:
+                parts += [" " * width for width in widths[at:x]]
+                parts.append((lines[k] if k < len(lines) else "").ljust(room(x, end)))
+                at = end
+            found.append(" | ".join(parts).rstrip(" "))
+    return found
 
 
 class Page:
@@ -143,9 +235,11 @@ class Page:
 
     def __init__(self):
         self.open: list[tuple[str, bool]] = []      # elements, and whether each hides its content
+        self.places = defaultdict(list)             # where the open elements of a name stand in it
+        self.styles = StyleRules()
         self.hidden = 0
         self.boxes = [Box()]
-        self.tables: list[list[list[list[str]]]] = []
+        self.tables: list[list[list[Box]]] = []
         self.lists: list[int | None] = []           # the next number, or None for bullets
         self.kept = 0
         self.drawn = 0                              # drawings and formulas that are open
@@ -169,9 +263,10 @@ class Page:
                 box.gap = True
             return
         attributes = attributes_of(tag) if tag else {}
-        hides = name in UNSEEN or is_hidden(attributes) or self.drawn > 0 and (
+        hides = name in UNSEEN or is_hidden(attributes) or self.styles.hide(name, attributes) or self.drawn > 0 and (
             name in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") == "hidden")
         self.drawn += name in DRAWN
+        self.places[name].append(len(self.open))
         self.open.append((name, hides))
         self.hidden += hides
         if self.hidden:
@@ -198,23 +293,27 @@ class Page:
             self.tables[-1].append([])
         elif name in ("td", "th") and self.tables:
             self.boxes.append(Box())
+            self.boxes[-1].across = span(attributes.get("colspan"), 1000)
+            self.boxes[-1].down = span(attributes.get("rowspan"), 65534)
+
+    def nearest(self, names: set[str]) -> int:
+        """The place of the innermost open element of these names, or -1."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
 
     def is_open(self, name: str) -> bool:
-        for element, _ in reversed(self.open):
-            if element == name or element == "table":
-                return element == name
-        return False
+        return self.nearest({name}) > self.nearest({"table"})
+
+    def end_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.end_last()
 
     def close(self, names: set[str], within: set[str]) -> None:
         """Ends the outermost of ``names`` that is open inside the nearest of ``within``."""
-        found = None
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in names:
-                found = i
-            elif self.open[i][0] in within:
-                break
-        while found is not None and len(self.open) > found:
-            self.end_last()
+        wall = self.nearest(within)
+        inside = [places[i] for places in map(self.places.__getitem__, names)
+                  if (i := bisect_right(places, wall)) < len(places)]
+        if inside:
+            self.end_from(min(inside))
 
     def end(self, name: str) -> None:
         if name == "p" and not self.is_open("p"):
@@ -222,23 +321,20 @@ class Page:
         self.close_nearest(name)
 
     def close_nearest(self, name: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == name:
-                while len(self.open) > i:
-                    self.end_last()
-                return
-            if self.open[i][0] in WALLS and name not in ("table", "tr", "tbody", "thead", "tfoot",
-                                                         "body", "html"):
-                return
+        place = self.nearest({name})
+        if place >= 0 and (name in REACHING or place >= self.nearest(WALLS)):
+            self.end_from(place)
 
     def end_last(self) -> None:
         name, hides = self.open.pop()
+        self.places[name].pop()
         self.drawn -= name in DRAWN
         hidden, self.hidden = self.hidden, self.hidden - hides
         if hidden:
             return
         if name in ("td", "th") and self.tables and len(self.boxes) > 1:
-            cell = self.boxes.pop().finished()
+            cell = self.boxes.pop()
+            cell.finished()
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.tables[-1][-1].append(cell)
@@ -296,6 +392,8 @@ def visible_text(html: str) -> str:
             continue
         if name in RAW:
             close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
+            if name == "style":
+                page.styles.read(html[at:close.start() if close else len(html)])
             if name in ("textarea", "xmp"):
                 page.text(html[at:close.start() if close else len(html)])
             at = close.start() if close else len(html)
