@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import changes, cleaning, distributions, modelling, profiling, quality, reports
+from tripmart.operators import (
+    changes, cleaning, distributions, fare_quotes, modelling, profiling, quality, reports)
 from tripmart.plans import monthly_job
 from tripmart.plans.inputs import TripInputs
 from tripmart.plans.warehouse import Warehouse
@@ -205,6 +206,19 @@ def shared_trips_between_files(spark: SparkSession, root: str) -> DataFrame:
     return distributions.shared_trips(spark.read.parquet(wh.trip_sets_path))
 
 
+def quote_fares_before_ride(spark: SparkSession, root: str) -> DataFrame:
+    """Store fare quotes learned from earlier months, then quote every trip of the latest month."""
+    inputs, wh = _fresh(spark, root, "fare-quotes")
+    silver = inputs.silver()
+    latest = silver.agg(F.max(PARTITION)).first()[0]
+    learned = fare_quotes.learn_quotes(silver.where(F.col(PARTITION) < latest))
+    bronze_io.replace_table(learned, wh.fare_quotes_path)
+    rides = silver.where(F.col(PARTITION) == latest).select(
+        "pickup_datetime", *fare_quotes.ROUTE, "fare_amount")
+    return fare_quotes.quote_fares(rides, spark.read.parquet(wh.fare_quotes_path)).select(
+        *rides.columns, "expected_fare", "low_fare", "high_fare")
+
+
 def reissue_change_log(spark: SparkSession, root: str) -> DataFrame:
     """The trips that a corrected re-delivery withdraws, adds or changes, before it is loaded."""
     inputs = TripInputs(spark, root)

@@ -60,6 +60,10 @@ class Warehouse:
     def trip_sets_path(self) -> str:
         return f"{self.root}/quality/trip_sets"
 
+    @property
+    def fare_quotes_path(self) -> str:
+        return f"{self.root}/gold/fare_quotes"
+
     def gold_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
