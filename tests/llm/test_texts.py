@@ -8,11 +8,13 @@ import time
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tripmart.llm import bpe, html_text, language, licences, mixing, toxicity
 
@@ -87,6 +89,54 @@ def test_languages_and_rejection(spark):
         == [(0, "de", "clash"), (1, "xx", "clash")]
 
 
+def plain_kneser_ney(texts):
+    """The chance of a letter after two others, by the textbook formula over dictionaries."""
+    seen = Counter(padded[i:i + 3] for text in texts for padded in ["  " + text] for i in range(len(text)))
+
+    def cut(counts):
+        once, twice = list(counts.values()).count(1), list(counts.values()).count(2)
+        return once / (once + 2 * twice) if once and twice else 0.5
+
+    pairs = Counter(gram[1:] for gram in seen)
+    ends = Counter(pair[1] for pair in pairs)
+
+    def discounted(counts, history, letter, shorter):
+        after = {gram: n for gram, n in counts.items() if gram[:-1] == history}
+        if not after:
+            return shorter
+        kept = max(after.get(history + letter, 0) - cut(counts), 0)
+        return (kept + cut(counts) * len(after) * shorter) / sum(after.values())
+
+    def chance(history, letter):
+        alone = (ends[letter] + 1) / (sum(ends.values()) + language.SYMBOLS)
+        return discounted(seen, history, letter, discounted(pairs, history[1], letter, alone))
+    return chance
+
+
+def test_model_equals_the_plain_formula(spark):
+    texts = [shuffled(SAMPLES["en"], seed, 12) for seed in range(3)] + ["a", "zz top"]
+    bits = language.learn(documents(spark, texts, lang=["en"] * len(texts)))["en"].table()
+    chance = plain_kneser_ney(texts)
+    for gram in ["the", "  t", "he ", "zz ", "qqq", "tzx", "e t", " zz", "ths", "  q"]:
+        number = sum((ord(c) - 96 if c != " " else 0) << 6 * (2 - i) for i, c in enumerate(gram))
+        assert 2.0 ** -bits[number] == pytest.approx(chance(gram[:2], gram[2]), rel=1e-4), gram
+
+
+def test_rejection_on_texts_not_learned_from(spark):
+    table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    apart = F.col("doc_id") % 4 == 2
+    identifier = language.Identifier(language.learn(table.where(~apart)))
+    texts = [row["text"] for row in table.where(apart & (F.length("text") >= 100)).select("text").collect()]
+
+    def rejected(some):
+        return np.mean(identifier.of(pa.array(some))["rejected"].to_pylist())
+
+    letters = random.Random(3)
+    assert rejected(texts) == 0 and rejected([text[:12] for text in texts]) < 0.01
+    assert rejected(["".join(letters.sample(text[:100], 100)) for text in texts]) > 0.98
+    assert rejected(["".join(letters.choices("qwertzuiop asdfghjkl", k=30)) for _ in range(200)]) > 0.9
+
+
 def test_neighbouring_texts_do_not_matter():
     texts = ["one two", "", "three", "a\0b", "Ünd"]
     grams, owner, letters = language.trigrams(texts)

@@ -2,8 +2,9 @@
 
 One interpolated Kneser-Ney trigram model per language, learnt from all
 labelled texts given.  A text gets the language whose model needs the fewest
-bits per letter; a text that no model explains better than loose letters of its
-language is rejected.
+bits per letter; a text whose letters follow no language's order is rejected.  Where that
+begins is set for each language by what the letters of its labelled texts cost, and what
+the same letters cost in random order.
 
 Letters are folded to 63 symbols (a-z keep one each, all others share the
 rest) and everything between letters is one blank, so a model has at most 64**3
@@ -27,8 +28,8 @@ from tripmart.llm import batches as arrow
 
 SYMBOLS = 64
 UNKNOWN = "und"
-#: Texts with fewer letters are too short to be rejected by their entropy.
-LETTERS_TO_REJECT = 200
+#: Standard errors of a text's mean that its length may add to the limit of rejection.
+REACH = 4
 #: Marks the seam between texts; two of them keep a text's contexts its own.
 SEAM = 255
 
@@ -74,7 +75,8 @@ class LanguageModel:
     contexts: np.ndarray   # seen pairs of symbols, sorted
     backoff: np.ndarray    # weight of the shorter context
     bigrams: np.ndarray    # probability of every pair, the shorter context's
-    limit: float           # bits a letter beyond which a text is rejected
+    limit: float = 0.0     # bits a letter beyond which an endless text is rejected
+    spread: float = 0.0    # standard deviation of a single letter's bits
 
     def table(self) -> np.ndarray:
         """Bits of every possible trigram, found in the sorted arrays once."""
@@ -88,6 +90,17 @@ class LanguageModel:
         return -np.log2(chance).astype(np.float32)
 
 
+    def calibrate(self, counts: np.ndarray) -> None:
+        """Set the limit halfway from the labelled texts' mean to that of their letters shuffled."""
+        bits = self.table().astype(float)
+        of_texts = bits[self.trigrams]
+        usual = np.average(of_texts, weights=counts)
+        share = np.bincount(self.trigrams & (SYMBOLS - 1), counts, SYMBOLS) / counts.sum()
+        shuffled = bits.reshape(SYMBOLS, SYMBOLS, SYMBOLS) @ share @ share @ share
+        self.limit = float(usual + shuffled) / 2
+        self.spread = float(np.sqrt(np.average((of_texts - usual)**2, weights=counts)))
+
+
 def discount(counts: np.ndarray) -> float:
     """The absolute discount that the numbers of ones and twos suggest."""
     once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
@@ -112,11 +125,10 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
     contexts = np.flatnonzero(of_context.ravel())
     order = np.argsort(grams)
     grams, counts = grams[order], counts[order]
-    letters = seen.sum(axis=(0, 1))
-    share = letters[letters > 0] / letters.sum()
-    return LanguageModel(grams, (counts - cut) / of_context.ravel()[grams >> 6], contexts,
-                         weight.ravel()[contexts], bigrams.ravel(),
-                         float(-(share * np.log2(share)).sum()))
+    model = LanguageModel(grams, (counts - cut) / of_context.ravel()[grams >> 6], contexts,
+                          weight.ravel()[contexts], bigrams.ravel())
+    model.calibrate(counts)
+    return model
 
 
 def learn(labelled: DataFrame) -> dict[str, LanguageModel]:
@@ -156,6 +168,7 @@ class Identifier:
         self.names = np.array([*sorted(models), UNKNOWN], object)
         self.tables = [models[name].table() for name in self.names[:-1]]
         self.limits = np.array([models[name].limit for name in self.names[:-1]] + [0.0])
+        self.spreads = np.array([models[name].spread for name in self.names[:-1]] + [0.0])
 
     def of(self, column: pa.Array) -> dict[str, pa.Array]:
         """lang_pred, score, bits and rejected of every text."""
@@ -167,7 +180,7 @@ class Identifier:
                         or [np.zeros(count)])
         best = np.where(known, bits.argmin(axis=0), len(self.names) - 1)
         least = bits.min(axis=0)
-        rejected = ~known | (letters >= LETTERS_TO_REJECT) & (least > self.limits[best])
+        rejected = ~known | (least > self.limits[best] + REACH * self.spreads[best] / np.sqrt(length))
         return {"lang_pred": pa.array(self.names[best], pa.string()),
                 "score": pa.array(np.where(known, 1 / np.exp2(least - bits).sum(axis=0), 0.0)),
                 "bits": pa.array(least, mask=~known), "rejected": pa.array(rejected)}
@@ -179,7 +192,7 @@ def identify(documents: DataFrame, models: dict[str, LanguageModel]) -> DataFram
     ``bits``: the best model's cross-entropy per symbol; ``score``: that model's
     share of the likelihood of an average symbol.  Texts that are null or have
     no letter get lang_pred "und", score 0, null bits, and are rejected, as are
-    longer texts above their language's limit.  Ties go to the first language by
+    texts above their language's limit, which is the wider the shorter a text is.  Ties go to the first language by
     name.  With no model every text is "und".  Only doc_id and text are read;
     repeated rows are scored each for itself.
     """
