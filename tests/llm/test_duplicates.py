@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +79,34 @@ def test_dense_buckets_stay_connected():
     assert len(a) == len(values) - 1 and set(a.tolist()) | set(b.tolist()) == set(values.tolist())
 
 
+@pytest.mark.parametrize("distance", [1, 4])
+def test_sparse_buckets_are_split_and_lose_no_link(distance):
+    random_ = np.random.default_rng(distance)
+    values = random_.integers(0, 2**63, 3000, dtype=np.uint64) << np.uint64(20)  # the low bits are equal
+    for step in range(300):  # chains: each a few bits from the one before
+        flips = random_.choice(64, random_.integers(1, distance + 1), replace=False)
+        values[step + 1] = values[step] ^ np.uint64(sum(1 << int(bit) for bit in flips)) \
+            if step % 10 else values[step + 1]
+    values = np.unique(values)
+    a, b = simhash.links_in_buckets(np.zeros(len(values), np.uint64), values, distance)
+    assert (np.bitwise_count(a ^ b) <= distance).all()
+
+    def groups(left, right):
+        group = np.arange(len(values))
+        while True:
+            least = group.copy()
+            np.minimum.at(least, left, group[right])
+            np.minimum.at(least, right, group[left])
+            if (least == group).all():
+                return group.tolist()
+            group = least
+
+    near = [np.flatnonzero(np.bitwise_count(values ^ value) <= distance) for value in values]
+    every = np.repeat(np.arange(len(values)), [len(x) for x in near]), np.concatenate(near)
+    found = groups(np.searchsorted(values, a), np.searchsorted(values, b))
+    assert found == groups(*every) and len(set(found)) < len(values) - 200
+
+
 def test_one_representative_stays_even_if_rows_repeat(spark):
     table = documents(spark, ["same words here again now", "same words here again now", "other", None])
     table = table.union(table)

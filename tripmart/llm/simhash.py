@@ -32,6 +32,8 @@ SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 ROW_COST, PAIR_COST = 1.0, 0.01
 #: Buckets up to this size compare all neighbours at once; larger ones grow a forest.
 SMALL_BUCKET = 24
+#: Fingerprints that a bucket's forest compares with all others before the bucket is split.
+PATIENCE = 256
 
 #: For every byte, its eight bits (highest first) as the eight bytes of a word.
 SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
@@ -151,13 +153,40 @@ def plan_partitions(total: int, both: np.ndarray,
     return best[1]
 
 
-def links_in_buckets(keys: np.ndarray, values: np.ndarray,
-                     distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join what lies within ``distance`` in each bucket; ``keys`` are sorted.
+def links_in_bucket(values: np.ndarray, distance: int, parent: float) -> Iterator[tuple]:
+    """Links of one large bucket, from a bucket of ``parent`` fingerprints or none (infinite).
 
-    A large bucket gets a spanning forest: a fingerprint that is reached takes
-    those near it off the list, so a dense group costs little more than its size.
+    They are a spanning forest: a fingerprint that is reached takes those near it off
+    the list, so a dense group costs little more than its size.  A bucket that is not
+    dense would cost its square, so it is split by the bits that tell its fingerprints
+    apart: of ``distance + 2`` groups of bits, near ones are equal in at least two.
     """
+    values = np.unique(values)
+    rest, compared = values, 0
+    while len(rest):
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            if compared == PATIENCE and len(rest) > PATIENCE and len(values) <= parent / 2:
+                ones = as_bits(values).mean(axis=0)
+                telling = np.argsort(-ones * (1 - ones), kind="stable")
+                groups = [telling[first::distance + 2].tolist() for first in range(distance + 2)]
+                for one, other in combinations(groups, 2):
+                    own = np.uint64(sum(1 << bit for bit in one + other))
+                    order = np.argsort(values & own)
+                    yield links_in_buckets((values & own)[order], values[order], distance, len(values))
+                return
+            at = reached.pop()
+            compared += 1
+            near = np.bitwise_count(rest ^ at) <= distance
+            if near.any():
+                yield np.full(int(near.sum()), at), rest[near]
+                reached.extend(rest[near])
+                rest = rest[~near]
+
+
+def links_in_buckets(keys: np.ndarray, values: np.ndarray, distance: int,
+                     parent: float = float("inf")) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what lies within ``distance`` in each bucket; ``keys`` are sorted."""
     begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.concatenate([begins, [len(keys)]]))
     left, right = [], []
@@ -170,17 +199,9 @@ def links_in_buckets(keys: np.ndarray, values: np.ndarray,
         left.append(values[a])
         right.append(values[a + step])
     for begin, size in zip(begins[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
-        rest = np.unique(values[begin:begin + size])
-        while len(rest):
-            reached, rest = [rest[0]], rest[1:]
-            while reached and len(rest):
-                at = reached.pop()
-                near = np.bitwise_count(rest ^ at) <= distance
-                if near.any():
-                    left.append(np.full(int(near.sum()), at))
-                    right.append(rest[near])
-                    reached.extend(rest[near])
-                    rest = rest[~near]
+        for a, b in links_in_bucket(values[begin:begin + size], distance, parent):
+            left.append(a)
+            right.append(b)
     if not left:
         return values[:0], values[:0]
     return np.concatenate(left), np.concatenate(right)
