@@ -77,3 +77,22 @@ def test_no_python_in_report_plans(spark, name):
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                    "MapInPandas", "CartesianProduct"):
         assert marker not in text, (name, marker)
+
+
+def month_write_plan(spark, trips, folder) -> str:
+    """The plan of writing ``trips`` by month."""
+    trips.createOrReplaceTempView("trips_to_write")
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in trips.dtypes)
+    spark.sql(f"CREATE TABLE trips_by_month ({columns}) USING parquet PARTITIONED BY (year_month) "
+              f"LOCATION '{folder}'")
+    try:
+        columns = ", ".join(f"`{name}`" for name in spark.table("trips_by_month").columns)
+        return spark.sql(
+            f"EXPLAIN INSERT INTO trips_by_month SELECT {columns} FROM trips_to_write").first()[0]
+    finally:
+        spark.sql("DROP TABLE trips_by_month")
+
+
+def test_bronze_is_written_by_month_without_a_sort(spark, tmp_path):
+    text = month_write_plan(spark, TripInputs(spark, data_dir("sf0.01")).bronze(), tmp_path)
+    assert "WriteFiles" in text and "Sort" not in text
