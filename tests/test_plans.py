@@ -96,3 +96,11 @@ def month_write_plan(spark, trips, folder) -> str:
 def test_bronze_is_written_by_month_without_a_sort(spark, tmp_path):
     text = month_write_plan(spark, TripInputs(spark, data_dir("sf0.01")).bronze(), tmp_path)
     assert "WriteFiles" in text and "Sort" not in text
+
+
+def test_dashboard_trips_are_written_by_month_without_a_sort(spark, tmp_path):
+    inputs = TripInputs(spark, data_dir("sf0.01"))
+    trips = modelling.dashboard_trips(inputs.silver(), inputs.zones(), inputs.vendor_seed(),
+                                      inputs.payment_seed())
+    text = month_write_plan(spark, trips, tmp_path)
+    assert "WriteFiles" in text and "Sort " not in text.split("WriteFiles")[1].split("Join")[0]
