@@ -10,7 +10,7 @@ from tripmart.schemas import BRONZE_COLUMNS, TRIP_FEED_SCHEMA
 from tripmart.session import new_run_dir
 from tripmart.sources import bronze as bronze_io
 from tripmart.streaming import closing_months, jobs as streams, repeats
-from tripmart.streaming.sources import read_feed_stream, read_trip_stream
+from tripmart.streaming.sources import read_feed_stream, read_trip_stream, table_stream_path
 from tests import fixtures
 from tests.conftest import data_dir
 
@@ -166,3 +166,11 @@ def test_records_sent_again_are_dropped_until_they_are_forgotten(spark):
     assert sorted((f"{r.received_at:%m-%d}", r.fare_amount, r.PULocationID) for r in kept) == [
         ("02-06", 1.0, 1), ("02-06", 2.0, 1), ("02-13", 3.0, 1), ("04-10", 1.0, 7),
         ("04-17", 1.0, 1), ("07-03", 1.0, 1)]
+
+
+def test_ingest_opens_a_file_for_each_month_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")  # Spark's default: sort by month
+    stream = read_trip_stream(session, table_stream_path(data_dir("sf0.001"), "yellow_trips"))
+    streams.start_bronze_ingest(stream, f"{tmp_path}/bronze", f"{tmp_path}/ck").awaitTermination()
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "24"

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import exact_sum
 from tripmart.operators.cleaning import is_valid_trip, tag_partition
 from tripmart.schemas import BRONZE_COLUMNS, PARTITION
-from tripmart.session import new_run_dir
+from tripmart.session import configure, new_run_dir
 from tripmart.sources import bronze as bronze_io
 from tripmart.sources import files
 from tripmart.streaming.closing_months import closed_months, start_closing_months
@@ -44,6 +44,7 @@ def start_bronze_ingest(stream: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True, trigger_seconds: int = 60):
     """Add a raw-record stream to bronze, partitioned by month, each record exactly once."""
     name = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+    configure(stream.sparkSession)  # a stream takes over the settings when it starts
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark, load = batch.sparkSession, f"s{name}-{batch_id:012d}"
