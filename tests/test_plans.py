@@ -40,6 +40,11 @@ def test_month_keys_come_from_one_scan_and_one_shuffle(spark):
     assert text.count("FileScan") == 1 and text.count("Exchange") == 1
 
 
+def test_the_gate_runs_no_function_over_arrays_for_each_trip(spark):
+    bronze = TripInputs(spark, data_dir("sf0.01")).bronze()
+    assert "lambda" not in plan(quality.gate_results(bronze), "simple")
+
+
 def test_month_keys_shuffle_little_more_than_the_trip_keys(spark):
     silver = TripInputs(spark, data_dir("sf0.01")).silver().cache()
     keys = quality.month_keys(modelling.keyed_trips(silver.unionByName(silver).coalesce(1)))
