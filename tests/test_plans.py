@@ -40,6 +40,12 @@ def test_month_keys_come_from_one_scan_and_one_shuffle(spark):
     assert text.count("FileScan") == 1 and text.count("Exchange") == 1
 
 
+def test_month_keys_hash_only_what_is_left_after_the_count(spark):
+    keys = quality.month_keys(modelling.keyed_trips(TripInputs(spark, data_dir("sf0.01")).silver()))
+    after, before = plan(keys, "simple").split("Exchange")
+    assert "md5" in after and "md5" not in before
+
+
 def test_the_gate_runs_no_function_over_arrays_for_each_trip(spark):
     bronze = TripInputs(spark, data_dir("sf0.01")).bronze()
     assert "lambda" not in plan(quality.gate_results(bronze), "simple")

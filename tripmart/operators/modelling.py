@@ -24,6 +24,11 @@ def datetime_key(ts) -> "F.Column":
     return surrogate_key(timestamp_text(ts))
 
 
+#: What a trip key is made of: trips that agree in these share their key.
+TRIP_KEY_COLUMNS = ("vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
+                    "dropoff_location_id")
+
+
 def trip_key(df: DataFrame) -> "F.Column":
     """Hash of vendor, pickup time, dropoff time, pickup zone and dropoff zone.
 
