@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import re
 
 import numpy as np
@@ -16,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, html_text, language, licences, mixing, toxicity
+from tripmart.llm import batches, bpe, html_text, language, licences, mixing, repeats, toxicity
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
 
@@ -52,6 +53,15 @@ def test_a_very_long_word(encoders):
     assert np.frombuffer(encoders[0].encode(word), "<u4").tolist() == encoders[1].encode_ordinary(word)
 
 
+def test_tokens_with_little_memory(encoders, monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", 20)
+    monkeypatch.setattr(bpe, "KNOWN_PAIRS", 30)
+    own = bpe.Encoder(encoders[0].tokens)
+    text = " ".join(f"word{n % 7} {n * n}th unlikelihoodness{'aeiou'[n % 5]}" for n in range(500))
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == encoders[1].encode_ordinary(text)
+    assert len(own) <= 20 and len(own.aside) <= 20 and len(own.fits) <= 30
+
+
 def test_encoded_documents(spark):
     rows = bpe.encoded(documents(spark, ["Hello there", None, ""]),
                        os.environ["TOKENIZER_DIR"]).orderBy("doc_id").collect()
@@ -60,6 +70,23 @@ def test_encoded_documents(spark):
     assert rows[1]["n_tokens"] == rows[2]["n_tokens"] == 0
 
 
+# memory
+
+def test_a_large_batch_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict(
+        {"doc_id": list(range(4000)), "text": ["some words in a row, thirty or so " * 60] * 4000})
+    language.symbol_table()
+    tracemalloc.start()
+    try:
+        for part in batches.slices([batch]):
+            language.trigrams(batches.texts(part.column("text")))
+        for _, _, data, _ in repeats.stretches([batch], repeats.LENGTH):
+            repeats.PrefixHashes(data).all_of(repeats.LENGTH)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 # languages
 
 SAMPLES = {"en": "the ship was there with the other things that were thought to be this",
